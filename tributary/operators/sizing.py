@@ -1,0 +1,28 @@
+"""Size-checked broadcasting.
+
+A broadcast hint skips Spark's own size estimate, so it is only safe on a side
+whose size is known to be small. `broadcast_if_small` counts at most
+`max_rows + 1` rows of the candidate (a bounded, cheap job on a dimension
+table) and broadcasts only under the bound; beyond it the side is returned
+unhinted and Spark plans a shuffle join, with adaptive execution still free to
+switch to a broadcast at run time from measured sizes.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Default row bound for broadcasting a dimension: a few million narrow rows
+# stay well under executor memory and the 8 GB broadcast limit.
+DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
+
+
+def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
+    """True when `df` has at most `max_rows` rows; reads no more than needed."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+    """`F.broadcast(df)` when `df` is proven to hold at most `max_rows` rows, else `df`."""
+    return F.broadcast(df) if row_count_at_most(df, max_rows) else df
