@@ -176,9 +176,10 @@ def write_single_sorted_csv(report: DataFrame, path: str) -> None:
 
 
 def read_report_csv(spark: SparkSession, path: str, schema: str = REPORT_SCHEMA) -> DataFrame:
-    from tributary.sources.files import CSV_OPTIONS
+    """Read back a report written by `write_single_sorted_csv`."""
+    from tributary.sources.files import read_csv_exact
 
-    return spark.read.options(**CSV_OPTIONS).option("emptyValue", "").schema(schema).csv(path)
+    return read_csv_exact(spark, path, header=False, schema=schema)
 
 
 def top_app_categories_job(

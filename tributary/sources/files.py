@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -51,15 +52,39 @@ CSV_OPTIONS = {
 }
 
 
-def read_csv_strings(spark: SparkSession, path: str, header: bool = True) -> DataFrame:
-    """Read a CSV with every column as a string (no type inference)."""
-    return (
+# Spark's CSV reader turns a quoted empty field into `emptyValue` and then
+# treats any value equal to `nullValue` as null, so "" and an empty field would
+# both become null. Reading quoted empties as this marker and mapping it back
+# keeps the two apart.
+_EMPTY_MARKER = "\u0000"
+
+
+def read_csv_exact(spark: SparkSession, path: str, header: bool = True, schema: str | None = None) -> DataFrame:
+    """Read a CSV written with `CSV_OPTIONS`: an empty field is null, "" is the empty string.
+
+    Without a schema every column is a string (no type inference).
+    """
+    reader = (
         spark.read.options(**CSV_OPTIONS)
         .option("header", str(header).lower())
         .option("inferSchema", "false")
-        .option("emptyValue", "")
-        .csv(path)
+        .option("emptyValue", _EMPTY_MARKER)
     )
+    if schema is not None:
+        reader = reader.schema(schema)
+    df = reader.csv(path)
+    string_cols = {f.name for f in df.schema.fields if f.dataType.simpleString() == "string"}
+    return df.select(
+        *[
+            (F.when(F.col(c) == F.lit(_EMPTY_MARKER), F.lit("")).otherwise(F.col(c)).alias(c) if c in string_cols else F.col(c))
+            for c in df.columns
+        ]
+    )
+
+
+def read_csv_strings(spark: SparkSession, path: str, header: bool = True) -> DataFrame:
+    """Read a CSV with every column as a string (no type inference)."""
+    return read_csv_exact(spark, path, header=header)
 
 
 def write_csv(df: DataFrame, path: str, header: bool = True) -> None:
