@@ -16,11 +16,12 @@ def ipv4_to_long(c: ColumnOrName) -> Column:
 
     Null unless the text is exactly four dot-separated decimal parts of one to
     three digits, each 0 to 255. IPv6 addresses and host names give null.
+    One short regex validates the shape; the parts then come from a plain
+    split, which keeps the expression cheap wherever the optimizer copies it.
     """
     c = _col(c)
-    parts = [F.regexp_extract(c, DOTTED_QUAD, k).try_cast("long") for k in range(1, 5)]
-    in_range = parts[0] <= 255
-    for p in parts[1:]:
-        in_range = in_range & (p <= 255)
-    value = parts[0] * 16777216 + parts[1] * 65536 + parts[2] * 256 + parts[3]
-    return F.when(c.rlike(DOTTED_QUAD) & in_range, value)
+    parts = F.split(c, r"\.", 4)
+    octets = [F.get(parts, k).try_cast("long") for k in range(4)]
+    in_range = (octets[0] <= 255) & (octets[1] <= 255) & (octets[2] <= 255) & (octets[3] <= 255)
+    value = octets[0] * 16777216 + octets[1] * 65536 + octets[2] * 256 + octets[3]
+    return F.when(c.rlike(DOTTED_QUAD), F.when(in_range, value))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tributary.plans import pageviews, registrations, weblog
 from tributary.session import scratch_path
-from tributary.sources.files import read_lines, read_table
+from tributary.sources.files import read_lines, read_table, spread
 from tributary.sources.sinks import upsert_snapshot, write_new, write_replacing_partitions
 
 EVENT_SCHEMA = "event_time timestamp, ip string, country string, address string, day date"
@@ -109,17 +109,17 @@ def gpa_by_registration_catalog(
 
 def run_store_visit_events(spark: SparkSession, base: str) -> DataFrame:
     return load_visit_events(
-        spark, read_table(spark, base, "access_log"), read_table(spark, base, "ip_ranges"),
+        spark, spread(read_table(spark, base, "access_log")), read_table(spark, base, "ip_ranges"),
         scratch_path(spark, "visit-events"), scratch_path(spark, "visit-events-rejected"),
     )
 
 
 def run_app_category_dimension(spark: SparkSession, base: str) -> DataFrame:
-    return merge_app_dimension(spark, read_table(spark, base, "app_metadata"), scratch_path(spark, "app-dimension"))
+    return merge_app_dimension(spark, spread(read_table(spark, base, "app_metadata")), scratch_path(spark, "app-dimension"))
 
 
 def run_dedup_access_log(spark: SparkSession, base: str) -> DataFrame:
-    return write_distinct_lines(spark, read_table(spark, base, "access_log"), scratch_path(spark, "distinct-lines"))
+    return write_distinct_lines(spark, spread(read_table(spark, base, "access_log")), scratch_path(spark, "distinct-lines"))
 
 
 def run_flatten_page_views(spark: SparkSession, base: str) -> DataFrame:

@@ -24,7 +24,7 @@ rows while never joining raw visits: hot apps cannot skew the join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tributary.functions.net import ipv4_to_long
@@ -33,24 +33,60 @@ from tributary.functions.times import parse_log_time, utc_day
 from tributary.operators.joins import range_lookup
 from tributary.operators.ranking import top_k_per_group, top_n
 from tributary.operators.sizing import broadcast_if_small
-from tributary.sources.files import read_lines, read_table
+from tributary.sources.files import read_lines, read_table, spread
 
 # Default store detail-page path that marks an app-store visit.
 STORE_PATH = "//store.appmarket.test/store/apps/details"
 
 # A parsed line: ip before the first space, a bracketed time after it, then the
-# url between '&url=' and the next '&' or '%26'.
+# url between '&url=' and the next '&' or '%26'. As a regex (leftmost, lazy):
 LINE_PATTERN = r"(?s)\A(.*?) .*?\[(.*?)\].*?&url=(.*?)(?:&|%26)"
 
+# Scheme spellings that may follow '&url=' in a qualifying line (case-sensitive).
+STORE_SCHEMES = ("http:", "https:", "http%3A", "https%3A")
+
 
 def store_visit_pattern(store_path: str = STORE_PATH) -> str:
     """Regex (searched anywhere in a line) for a redirect to the store path."""
     return r"(?s)&url=(?:https?:|https?%3A)" + literal_pattern(store_path)
 
 
+def is_store_visit(store_path: str = STORE_PATH) -> Column:
+    """A line qualifies when it contains '&url=' + scheme + store path for one of
+    the four scheme spellings; four substring tests, no regex."""
+    value = F.col("value")
+    test = None
+    for scheme in STORE_SCHEMES:
+        hit = value.contains(f"&url={scheme}{store_path}")
+        test = hit if test is None else (test | hit)
+    return test
+
+
 def store_visit_lines(lines: DataFrame, store_path: str = STORE_PATH) -> DataFrame:
     """Raw lines that redirect to an app-store detail page, repeats kept."""
-    return lines.where(F.col("value").rlike(store_visit_pattern(store_path)))
+    return lines.where(is_store_visit(store_path))
+
+
+def _text_after(c: Column, delimiter_regex: str) -> Column:
+    """Text after the first match of `delimiter_regex` in `c`; null when there is none."""
+    return F.get(F.split(c, delimiter_regex, 2), 1)
+
+
+def _with_line_parse(df: DataFrame) -> DataFrame:
+    """Add the parse of `value`, equal to the leftmost lazy match of LINE_PATTERN.
+
+    Each lazy step of the pattern takes the first occurrence after the previous
+    one, and a later choice can only narrow what follows, so the pattern
+    matches exactly when every first occurrence exists in turn: a space, '[',
+    ']', '&url=', then '&' or '%26'. Each step splits the remaining text once
+    and reads only the previous step, so no step is ever repeated inside
+    another, whatever the optimizer inlines.
+    """
+    return (
+        df.withColumn("__rest", _text_after(F.col("value"), " "))
+        .withColumn("__bracket", F.split(_text_after(F.col("__rest"), r"\["), "]", 2))
+        .withColumn("__tail", F.split(_text_after(F.get(F.col("__bracket"), 1), "&url="), "&|%26", 2))
+    )
 
 
 def parse_store_lines(lines: DataFrame, store_path: str = STORE_PATH) -> DataFrame:
@@ -59,15 +95,35 @@ def parse_store_lines(lines: DataFrame, store_path: str = STORE_PATH) -> DataFra
     Unparsed lines keep nulls in the parsed fields.
     """
     value = F.col("value")
-    parsed = value.rlike(LINE_PATTERN)
+    parsed = F.get(F.col("__tail"), 1).isNotNull()
     return (
-        store_visit_lines(lines, store_path)
+        _with_line_parse(store_visit_lines(lines, store_path))
         .select(
             value,
             parsed.alias("parsed"),
             F.when(parsed, F.substring_index(value, " ", 1)).alias("ip"),
-            F.when(parsed, F.regexp_extract(value, LINE_PATTERN, 2)).alias("time_text"),
-            F.when(parsed, F.regexp_extract(value, LINE_PATTERN, 3)).alias("url"),
+            F.when(parsed, F.get(F.col("__bracket"), 0)).alias("time_text"),
+            F.when(parsed, F.get(F.col("__tail"), 0)).alias("url"),
+        )
+        .withColumn("address", text_after_first("url", ["id=", "id%3D"]))
+    )
+
+
+def parsed_visit_lines(lines: DataFrame, store_path: str = STORE_PATH) -> DataFrame:
+    """Parsed store-visit lines only: value, ip, time_text, url, address; repeats kept.
+
+    Filters on the parse first, so the fields need no guard and later
+    expressions on them (such as the ip's number) stay small.
+    """
+    value = F.col("value")
+    return (
+        _with_line_parse(store_visit_lines(lines, store_path))
+        .where(F.get(F.col("__tail"), 1).isNotNull())
+        .select(
+            value,
+            F.substring_index(value, " ", 1).alias("ip"),
+            F.get(F.col("__bracket"), 0).alias("time_text"),
+            F.get(F.col("__tail"), 0).alias("url"),
         )
         .withColumn("address", text_after_first("url", ["id=", "id%3D"]))
     )
@@ -101,7 +157,7 @@ def geolocated_visits(lines: DataFrame, ranges: DataFrame, store_path: str = STO
     The country is a function of the ip, so distinct (ip, address) pairs are
     found first (combined map-side) and only they are geolocated.
     """
-    pairs = parse_store_lines(lines, store_path).where("parsed").select("ip", "address").distinct()
+    pairs = parsed_visit_lines(lines, store_path).select("ip", "address").distinct()
     return geolocate(pairs, ranges).select("ip", "country", "address")
 
 
@@ -109,7 +165,7 @@ def parse_access_log(
     lines: DataFrame, ranges: DataFrame, country: str = "US", store_path: str = STORE_PATH
 ) -> DataFrame:
     """Distinct geolocated store visits (ip, country, address) for one country."""
-    parsed = parse_store_lines(lines, store_path).where("parsed").select("ip", "address")
+    parsed = parsed_visit_lines(lines, store_path).select("ip", "address")
     return geolocate(parsed, ranges, country=country).select("ip", "country", "address").distinct()
 
 
@@ -279,8 +335,7 @@ def timed_visit_lines(lines: DataFrame, store_path: str = STORE_PATH) -> DataFra
     Lines whose bracketed time is not 'dd/Mon/yyyy:HH:MM:SS +zzzz' get a null time.
     """
     return (
-        parse_store_lines(lines, store_path)
-        .where("parsed")
+        parsed_visit_lines(lines, store_path)
         .withColumn("event_time", parse_log_time("time_text"))
         .withColumn("day", utc_day("event_time"))
     )
@@ -324,8 +379,8 @@ def _visitors_per_app(lines: DataFrame, store_path: str) -> DataFrame:
 
     A visit's country depends only on its ip, so no geolocation is needed here."""
     return (
-        parse_store_lines(lines, store_path)
-        .where(F.col("parsed") & F.col("address").isNotNull())
+        parsed_visit_lines(lines, store_path)
+        .where(F.col("address").isNotNull())
         .groupBy("address")
         .agg(F.count_distinct("ip").alias("visitors"))
     )
@@ -422,10 +477,13 @@ DEFAULT_COUNTRY_NAMES = {"US": "United States", "DE": "Germany", "FR": "France",
 
 
 def tables(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(access_log, app_metadata, ip_ranges) read from a folder of parquet tables."""
+    """(access_log, app_metadata, ip_ranges) read from a folder of parquet tables.
+
+    The two text tables are spread over the cores when their files cannot be
+    split (see `tributary.sources.files.spread`)."""
     return (
-        read_table(spark, base, "access_log"),
-        read_table(spark, base, "app_metadata"),
+        spread(read_table(spark, base, "access_log")),
+        spread(read_table(spark, base, "app_metadata")),
         read_table(spark, base, "ip_ranges"),
     )
 
@@ -444,7 +502,7 @@ def run_top_app_categories_report(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_parse_app_metadata(spark: SparkSession, base: str) -> DataFrame:
-    return parse_app_metadata(read_table(spark, base, "app_metadata"))
+    return parse_app_metadata(tables(spark, base)[1])
 
 
 def run_ip_country_lookup(spark: SparkSession, base: str) -> DataFrame:
@@ -453,11 +511,11 @@ def run_ip_country_lookup(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_store_visit_lines(spark: SparkSession, base: str) -> DataFrame:
-    return store_visit_lines(read_table(spark, base, "access_log"))
+    return store_visit_lines(tables(spark, base)[0])
 
 
 def run_unparsed_store_lines(spark: SparkSession, base: str) -> DataFrame:
-    return unparsed_store_lines(read_table(spark, base, "access_log"))
+    return unparsed_store_lines(tables(spark, base)[0])
 
 
 def run_visits_by_country(spark: SparkSession, base: str) -> DataFrame:
@@ -471,11 +529,11 @@ def run_top_apps_per_category(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_store_visits_per_day(spark: SparkSession, base: str) -> DataFrame:
-    return store_visits_per_day(read_table(spark, base, "access_log"))
+    return store_visits_per_day(tables(spark, base)[0])
 
 
 def run_metadata_duplicate_apps(spark: SparkSession, base: str) -> DataFrame:
-    return metadata_duplicate_apps(read_table(spark, base, "app_metadata"))
+    return metadata_duplicate_apps(tables(spark, base)[1])
 
 
 def run_app_visits_with_metadata(spark: SparkSession, base: str) -> DataFrame:
@@ -504,7 +562,7 @@ def run_top_visited_apps(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_top_client_ips(spark: SparkSession, base: str) -> DataFrame:
-    return top_client_ips(read_table(spark, base, "access_log"))
+    return top_client_ips(tables(spark, base)[0])
 
 
 def run_category_visitors_approx(spark: SparkSession, base: str) -> DataFrame:

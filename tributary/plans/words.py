@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tributary.functions.text import split_dropping_trailing
-from tributary.sources.files import read_table
+from tributary.sources.files import read_table, spread
 
 
 def words(lines: DataFrame, col: str = "value") -> DataFrame:
@@ -26,4 +26,4 @@ def word_count(lines: DataFrame, col: str = "value") -> DataFrame:
 
 
 def run_word_count(spark: SparkSession, base: str) -> DataFrame:
-    return word_count(read_table(spark, base, "app_metadata"))
+    return word_count(spread(read_table(spark, base, "app_metadata")))

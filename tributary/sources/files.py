@@ -90,3 +90,20 @@ def read_csv_strings(spark: SparkSession, path: str, header: bool = True) -> Dat
 def write_csv(df: DataFrame, path: str, header: bool = True) -> None:
     """Write a CSV with the round-trip options, failing if `path` exists."""
     df.write.mode("errorifexists").options(**CSV_OPTIONS).option("header", str(header).lower()).csv(path)
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread input that arrives in fewer partitions than there are cores.
+
+    A single unsplittable file (a gzip file, or a parquet file with one row
+    group) is scanned by one task, and CPU-heavy parsing after it would then
+    run on one core. When the scan yields fewer partitions than the default
+    parallelism, rows are hash-distributed (by all columns, so the placement
+    is deterministic and retries see the same rows) over that many partitions.
+    Inputs already split into enough partitions, as any large table is, are
+    returned untouched, so no shuffle is added at scale.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target, *[F.col(c) for c in df.columns])

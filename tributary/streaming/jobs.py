@@ -35,7 +35,7 @@ def distinct_visit_stream(lines: DataFrame, ranges: DataFrame, country: str = "U
 
     Lines are parsed and geolocated against static ranges (map-side), then
     deduplicated with state keyed by (ip, address)."""
-    parsed = weblog.parse_store_lines(lines, store_path).where("parsed").select("ip", "address")
+    parsed = weblog.parsed_visit_lines(lines, store_path).select("ip", "address")
     located = weblog.geolocate(parsed, ranges, country=country)
     return located.dropDuplicates(["ip", "address"]).select("ip", "country", "address")
 
