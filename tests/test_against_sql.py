@@ -83,6 +83,8 @@ CASES = [
     ("app_category_dimension", loads.run_app_category_dimension, weblog_sql.APP_CATEGORY_DIMENSION),
     ("dedup_access_log", loads.run_dedup_access_log, weblog_sql.DEDUP_ACCESS_LOG),
     ("recode_country_names", weblog.run_recode_country_names, weblog_sql.RECODE_COUNTRY_NAMES),
+    ("category_visits_by_day", weblog.run_category_visits_by_day, weblog_sql.CATEGORY_VISITS_BY_DAY),
+    ("hourly_store_visits", weblog.run_hourly_store_visits, weblog_sql.HOURLY_STORE_VISITS),
 ]
 
 

@@ -43,3 +43,5 @@ def test_spread_only_small_inputs(spark):
     assert spread(one).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
     many = spark.range(100).repartition(spark.sparkContext.defaultParallelism * 2)
     assert spread(many) is many
+    big = spark.range(1000).coalesce(1)
+    assert spread(big, max_rows=999) is big

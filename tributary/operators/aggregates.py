@@ -43,3 +43,13 @@ def sum_where(df: DataFrame, col: str, predicate: Column | str, name: str = "tot
 def count_and_exists(df: DataFrame) -> DataFrame:
     """One row: the number of rows and whether there are any."""
     return df.agg(F.count(F.lit(1)).alias("rows")).select("rows", (F.col("rows") > 0).alias("exists"))
+
+
+def collect_ordered(df: DataFrame, keys: Sequence[str], value: str, order: str, name: str) -> DataFrame:
+    """Each key's values gathered into one list ordered by `order`, whatever the input order.
+
+    The group's list is held by one task, so use it only where a group is
+    bounded (a matrix column, a short history); never for an open-ended key.
+    """
+    pairs = F.array_sort(F.collect_list(F.struct(F.col(order).alias("o"), F.col(value).alias("v"))))
+    return df.groupBy(*keys).agg(F.transform(pairs, lambda s: s["v"]).alias(name))

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tributary.operators.aggregates import collect_ordered
 from tributary.operators.sizing import DEFAULT_MAX_BROADCAST_ROWS, broadcast_if_small
 
 
@@ -103,9 +104,9 @@ def matrix_transpose(m: DataFrame) -> DataFrame:
     n = check_uniform_rows(m, "matrix_transpose")
     checked = with_length_check(m, n, "matrix_transpose: rows have different lengths")
     cells = checked.select(F.col("i"), F.posexplode("values").alias("j", "v"))
-    return cells.groupBy("j").agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("i", "v"))), lambda s: s["v"]).alias("values")
-    ).select(F.col("j").cast("long"), F.col("values").cast("array<double>"))
+    return collect_ordered(cells, ["j"], "v", "i", "values").select(
+        F.col("j").cast("long"), F.col("values").cast("array<double>")
+    )
 
 
 def matrix_vector_multiply(

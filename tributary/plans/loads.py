@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tributary.plans import pageviews, registrations, weblog
 from tributary.session import scratch_path
+from tributary.sources.catalog import ensure_database, insert_into, list_tables, recreate_table
 from tributary.sources.files import read_lines, read_table, spread
 from tributary.sources.sinks import upsert_snapshot, write_new, write_replacing_partitions
 
@@ -86,19 +87,17 @@ def gpa_by_registration_catalog(
     recreating them never deletes data files. Malformed lines are quarantined.
     """
     student_lines, voter_lines = read_lines(spark, students_path), read_lines(spark, voters_path)
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    ensure_database(spark, database)
     ddl = {
         "students": "name STRING, age INT, gpa DOUBLE",
         "voters": "name STRING, age INT, registration STRING, contributions DOUBLE",
     }
     for table, columns in ddl.items():
-        spark.sql(f"DROP TABLE IF EXISTS {database}.{table}")
-        spark.sql(f"CREATE TABLE {database}.{table} ({columns}) USING parquet LOCATION '{location.rstrip('/')}/{table}'")
-    registrations.parse_students(student_lines).write.insertInto(f"{database}.students")
-    registrations.parse_voters(voter_lines).write.insertInto(f"{database}.voters")
+        recreate_table(spark, f"{database}.{table}", columns, f"{location.rstrip('/')}/{table}")
+    insert_into(registrations.parse_students(student_lines), f"{database}.students")
+    insert_into(registrations.parse_voters(voter_lines), f"{database}.voters")
     write_new(registrations.malformed_lines(student_lines, voter_lines), quarantine_path)
-    listed = {t.name for t in spark.catalog.listTables(database)}
-    missing = set(ddl) - listed
+    missing = set(ddl) - set(list_tables(spark, database))
     if missing:
         raise RuntimeError(f"catalog tables missing after load: {sorted(missing)}")
     return spark.sql(registrations.GPA_BY_REGISTRATION_SQL.format(db=database, over_age=int(over_age)))

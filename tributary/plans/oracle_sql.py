@@ -69,4 +69,6 @@ def all_queries() -> dict[str, str]:
         "streaming_top_categories": weblog_sql.TOP_APP_CATEGORIES,
         "stream_parse_access_log": weblog_sql.PARSE_ACCESS_LOG,
         "recode_country_names": weblog_sql.RECODE_COUNTRY_NAMES,
+        "category_visits_by_day": weblog_sql.CATEGORY_VISITS_BY_DAY,
+        "hourly_store_visits": weblog_sql.HOURLY_STORE_VISITS,
     }

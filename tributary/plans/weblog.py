@@ -341,6 +341,29 @@ def timed_visit_lines(lines: DataFrame, store_path: str = STORE_PATH) -> DataFra
     )
 
 
+def category_visits_by_day(
+    lines: DataFrame, metadata_lines: DataFrame, ranges: DataFrame, country: str = "US", store_path: str = STORE_PATH
+) -> DataFrame:
+    """(day, category, category_count): the category report per UTC day.
+
+    Each day counts its own distinct (ip, app) visits from `country` (a pair
+    seen on two days counts on both), joined to metadata rows as in the
+    whole-period report; late lines count on the day of their own time.
+    """
+    timed = timed_visit_lines(lines, store_path).where(F.col("event_time").isNotNull()).select("day", "ip", "address")
+    visits = geolocate(timed, ranges, country=country).select("day", "ip", "address").distinct()
+    return category_counts(visits, parse_app_metadata(metadata_lines), by=["day"]).select("day", "category", "category_count")
+
+
+def hourly_store_visits(lines: DataFrame, store_path: str = STORE_PATH) -> DataFrame:
+    """(hour, visit_lines, clients): parsed store-visit lines and distinct client ips per UTC hour."""
+    timed = timed_visit_lines(lines, store_path).where(F.col("event_time").isNotNull())
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds("event_time") / 3600) * 3600)
+    return timed.groupBy(hour.alias("hour")).agg(
+        F.count(F.lit(1)).alias("visit_lines"), F.count_distinct("ip").alias("clients")
+    )
+
+
 def store_visits_per_day(lines: DataFrame, store_path: str = STORE_PATH) -> DataFrame:
     """(day, visit_lines, distinct_apps) per UTC day; late lines count on their own day."""
     return (
@@ -577,3 +600,12 @@ def run_category_counts_by_country(spark: SparkSession, base: str) -> DataFrame:
 
 def run_recode_country_names(spark: SparkSession, base: str) -> DataFrame:
     return recode_country_names(read_table(spark, base, "ip_ranges"))
+
+
+def run_category_visits_by_day(spark: SparkSession, base: str) -> DataFrame:
+    lines, meta, ranges = tables(spark, base)
+    return category_visits_by_day(lines, meta, ranges)
+
+
+def run_hourly_store_visits(spark: SparkSession, base: str) -> DataFrame:
+    return hourly_store_visits(tables(spark, base)[0])

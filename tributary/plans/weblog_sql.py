@@ -184,3 +184,18 @@ SELECT ip_from, ip_to, country,
                WHEN 'JP' THEN 'Japan' END AS country_name
 FROM ip_ranges
 """
+
+CATEGORY_VISITS_BY_DAY = _VISITS + _LOG_TIME + """
+, daily AS (
+  SELECT DISTINCT CAST(event_time AS DATE) AS day, ip, address FROM timed
+  WHERE event_time IS NOT NULL AND country = 'US'
+)
+SELECT d.day, m.category, COUNT(*) AS category_count
+FROM daily d JOIN metadata m ON d.address = m.address
+GROUP BY d.day, m.category
+"""
+
+HOURLY_STORE_VISITS = _VISITS + _LOG_TIME + """
+SELECT date_trunc('hour', event_time) AS hour, COUNT(*) AS visit_lines, COUNT(DISTINCT ip) AS clients
+FROM timed WHERE event_time IS NOT NULL GROUP BY 1
+"""
