@@ -84,3 +84,33 @@ def test_matches_and_contributions(spark):
     assert (none.total_contributions, none.passing_rows) == (0.0, 0)
     avg = {r.registration: (r.voters, r.avg_contributions) for r in reg.registration_contribution_avg(voters).collect()}
     assert avg == {"green": (3, 8.0 / 3), "blue": (1, 3.0), "red": (1, None)}
+
+
+def test_folded_report_equals_all_pairs(spark):
+    import random
+
+    from pyspark.sql import functions as F
+
+    rng = random.Random(3)
+    names = ["ann", "bo", "cy", "dee", None]
+    students = spark.createDataFrame(
+        [(rng.choice(names), rng.choice([17, 18, 19, 40, None]), rng.choice([0.5, 1.49, 2.5, 3.51, None])) for _ in range(200)],
+        "name string, age int, gpa double")
+    voters = spark.createDataFrame(
+        [(rng.choice(names), 30, rng.choice(["green", "blue", None, "red"]), 1.0) for _ in range(60)]
+        + [("eve", 30, "purple", 1.0)],
+        "name string, age int, registration string, contributions double")
+    pairs = (
+        students.where(F.col("age") > 18).join(voters.select("name", "registration"), "name")
+        .groupBy("registration").agg(F.avg(F.round("gpa")).alias("avg"))
+    )
+    want = {r.registration: r.avg for r in pairs.collect()}
+    got = {r.registration: r.avg for r in reg.gpa_by_registration(students, voters).collect()}
+    assert got.keys() == want.keys()
+    assert all((got[k] is None and want[k] is None) or abs(got[k] - want[k]) < 1e-12 for k in want)
+
+
+def test_registration_with_only_null_gpa_has_null_mean(spark):
+    students = reg.parse_students(lines_df(spark, ["ann\t30\t", "bo\t30\t3.0"]))
+    voters = reg.parse_voters(lines_df(spark, ["ann\t40\tgreen\t1.0", "bo\t40\tblue\t1.0"]))
+    assert {r.registration: r.avg for r in reg.gpa_by_registration(students, voters).collect()} == {"green": None, "blue": 3.0}
