@@ -75,3 +75,25 @@ def test_page_view_stream(spark, scratch):
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{src}/*")
     start_complete_snapshots(jobs.page_view_count_stream(stream), out, ckpt).awaitTermination()
     assert {r.page_id: r["count"] for r in latest_snapshot(spark, out).collect()} == {1: 4}
+
+
+def test_category_report_stream_resumes_and_equals_batch(spark, scratch):
+    from tributary.plans import weblog
+
+    s = "//play.example.test/store/apps/details"
+    src, out, ckpt = f"{scratch}/log", f"{scratch}/out", f"{scratch}/ckpt"
+    ranges = spark.createDataFrame([(3221225984, 3221226239, "US")], "ip_from long, ip_to long, country string")
+    meta = spark.createDataFrame(
+        [(f"https:{s}?id=a\tA\tB\t1\t2\tGAME",), (f"https:{s}?id=a\tA\tB\t1\t2\tGAME",), (f"https:{s}?id=b\tA",),
+         (f"https:{s}?id=\tA\tB\t1\t2\tEMPTY",)], "value string")
+    mk = lambda ip, app: f'{ip} - - [01/Jan/2024:00:00:00 +0000] "GET /r?x=1&url=https:{s}?id={app}&z=1 HTTP/1.1" 200'
+    batches = [[mk("192.0.2.1", "a"), mk("192.0.2.2", "b")], [mk("192.0.2.1", "a"), mk("192.0.2.3", "a")],
+               [mk("192.0.2.4", ""), mk("10.0.0.1", "a")]]
+    for n, chunk in enumerate(batches):
+        drop_file(src, f"f{n}.txt", chunk)
+        report = jobs.category_report_stream(stream_text(spark, src), meta, ranges, "US", s)
+        start_complete_snapshots(report, out, ckpt).awaitTermination()
+    got = {r.category: r.category_count for r in latest_snapshot(spark, out).collect()}
+    batch = weblog.top_app_categories_report(spark.read.option("lineSep", "\n").text(src), meta, ranges, "US", s)
+    assert got == {r.category: r.category_count for r in batch.collect()}
+    assert got == {"GAME": 4, None: 1, "EMPTY": 1}

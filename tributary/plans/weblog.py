@@ -459,7 +459,10 @@ def top_visited_apps(
 
 
 def top_client_ips(lines: DataFrame, n: int = 10) -> DataFrame:
-    """(ip, lines, share): the n clients sending most lines, share of all lines."""
+    """(ip, lines, share): the n clients sending most lines, share of all lines.
+
+    The share's denominator is one count of all lines, taken before the report
+    (lines without a space count too)."""
     total = lines.count()
     per_ip = (
         lines.select(client_ip().alias("ip"))
@@ -585,7 +588,9 @@ def run_top_visited_apps(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_top_client_ips(spark: SparkSession, base: str) -> DataFrame:
-    return top_client_ips(tables(spark, base)[0])
+    # Read unspread: the per-line work is one substring, and the total line
+    # count of a parquet table comes from its footers.
+    return top_client_ips(read_table(spark, base, "access_log"))
 
 
 def run_category_visitors_approx(spark: SparkSession, base: str) -> DataFrame:
