@@ -8,7 +8,7 @@ from tributary.functions.net import ipv4_to_long
 from tributary.functions.numbers import (
     decode_binary, encode_binary, parse_int, parse_plain_decimal, round_half_up,
 )
-from tributary.functions.text import field_at, split_dropping_trailing, text_after_first
+from tributary.functions.text import field_at, matches_whole, regex_fields, split_dropping_trailing, text_after_first
 from tributary.functions.times import parse_log_time, utc_day
 from tributary.functions.vectors import dot_product
 
@@ -89,3 +89,13 @@ def test_dot_product_strict(spark):
     bad = spark.createDataFrame([([1.0, 2.0], [3.0])], "a array<double>, b array<double>")
     with pytest.raises(Exception, match="lengths differ"):
         bad.select(dot_product("a", "b")).collect()
+
+
+def test_matches_whole_and_regex_fields(spark):
+    df = one_col(spark, ["ab12", "xab12", "ab12\n", None])
+    assert [r[0] for r in df.select(matches_whole("c", "ab[0-9]+")).collect()] == [True, False, False, None]
+    df2 = one_col(spark, ["k=v", "nothing", "a=", None])
+    rows = df2.select(*regex_fields("c", "([a-z]+)=([a-z]*)", ["key", "val"])).collect()
+    assert [tuple(r) for r in rows] == [("k", "v"), (None, None), ("a", ""), (None, None)]
+    none_rows = df2.select(*regex_fields("c", "([a-z]+)=([a-z]*)", ["key", "val"], missing="None")).collect()
+    assert tuple(none_rows[1]) == ("None", "None")

@@ -9,6 +9,7 @@ import pytest
 
 from tributary.plans import registrations as reg
 from tributary.plans.loads import gpa_by_registration_catalog, write_malformed_lines
+from tributary.sources.tsv import parse_tsv, read_tsv
 
 STUDENTS = ["ann\t19\t2.5", "ann\t22\t3.6", "bo\t18\t4.0", "cy\t30\t1.4"]
 VOTERS = ["ann\t40\tgreen\t1.0", "bo\t50\tgreen\t2.0", "cy\t17\tblue\t3.0"]
@@ -44,7 +45,7 @@ def test_strict_files_fail_on_a_malformed_line(spark, scratch):
 def test_empty_fields_and_carriage_returns(spark):
     odd = ["eve\t21\t\r", "fay\t\t3.2", "Gus\t25\t2.0\r", "hal\t+7\t-1.5", "ivy\t1e3\t1.0", "jo\t2147483648\t1.0",
            "kim\t20\t3.0\t", "lu\t20\t3.0\r\r", "\t\t"]
-    rows = reg.parse_tsv(lines_df(spark, odd), reg.STUDENT_FIELDS).collect()
+    rows = parse_tsv(lines_df(spark, odd), reg.STUDENT_FIELDS).collect()
     got = [(r.reason, r.name, r.age, r.gpa) for r in rows]
     assert got == [
         (None, "eve", 21, None), (None, "fay", None, 3.2), (None, "Gus", 25, 2.0), (None, "hal", 7, -1.5),
@@ -114,3 +115,11 @@ def test_registration_with_only_null_gpa_has_null_mean(spark):
     students = reg.parse_students(lines_df(spark, ["ann\t30\t", "bo\t30\t3.0"]))
     voters = reg.parse_voters(lines_df(spark, ["ann\t40\tgreen\t1.0", "bo\t40\tblue\t1.0"]))
     assert {r.registration: r.avg for r in reg.gpa_by_registration(students, voters).collect()} == {"green": None, "blue": 3.0}
+
+
+def test_read_tsv_lenient_drops_and_strict_fails(spark, scratch):
+    write(f"{scratch}/t", ["a\t1", "b\tx", "c"])
+    fields = (("name", "text"), ("n", "int"))
+    assert [tuple(r) for r in read_tsv(spark, f"{scratch}/t", fields, strict=False).collect()] == [("a", 1)]
+    with pytest.raises(Exception, match="malformed"):
+        read_tsv(spark, f"{scratch}/t", fields).collect()

@@ -59,3 +59,23 @@ def strip_one_trailing(c: ColumnOrName, suffix: str) -> Column:
     """Remove one trailing occurrence of `suffix`, if present."""
     c = _col(c)
     return F.when(c.endswith(suffix), c.substr(F.lit(1), F.length(c) - F.lit(len(suffix)))).otherwise(c)
+
+
+def matches_whole(c: ColumnOrName, pattern: str) -> Column:
+    """True when the whole value matches `pattern` (Spark's `rlike` alone searches)."""
+    return _col(c).rlike(f"\\A(?:{pattern})\\z")
+
+
+def regex_fields(c: ColumnOrName, pattern: str, names: list[str], missing: str | None = None) -> list[Column]:
+    """Capture groups 1..n of the first match of `pattern`, named `names`.
+
+    On no match every field is `missing` (null by default); `regexp_extract`
+    alone would give '' and hide the miss.
+    """
+    c = _col(c)
+    found = c.rlike(pattern)
+    default = F.lit(missing).cast("string")
+    return [
+        F.when(found, F.regexp_extract(c, pattern, k)).otherwise(default).alias(name)
+        for k, name in enumerate(names, start=1)
+    ]
