@@ -505,11 +505,11 @@ DEFAULT_COUNTRY_NAMES = {"US": "United States", "DE": "Germany", "FR": "France",
 def tables(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(access_log, app_metadata, ip_ranges) read from a folder of parquet tables.
 
-    The two text tables are spread over the cores when their files cannot be
-    split (see `tributary.sources.files.spread`)."""
+    The log, whose lines every job parses, is spread over the cores when its
+    files cannot be split (see `tributary.sources.files.spread`)."""
     return (
         spread(read_table(spark, base, "access_log")),
-        spread(read_table(spark, base, "app_metadata")),
+        read_table(spark, base, "app_metadata"),
         read_table(spark, base, "ip_ranges"),
     )
 
@@ -528,7 +528,7 @@ def run_top_app_categories_report(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_parse_app_metadata(spark: SparkSession, base: str) -> DataFrame:
-    return parse_app_metadata(tables(spark, base)[1])
+    return parse_app_metadata(read_table(spark, base, "app_metadata"))
 
 
 def run_ip_country_lookup(spark: SparkSession, base: str) -> DataFrame:
@@ -559,7 +559,7 @@ def run_store_visits_per_day(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_metadata_duplicate_apps(spark: SparkSession, base: str) -> DataFrame:
-    return metadata_duplicate_apps(tables(spark, base)[1])
+    return metadata_duplicate_apps(read_table(spark, base, "app_metadata"))
 
 
 def run_app_visits_with_metadata(spark: SparkSession, base: str) -> DataFrame:
