@@ -26,9 +26,15 @@ def write_new(df: DataFrame, path: str, fmt: str = "parquet") -> None:
 
 
 def write_replacing_partitions(df: DataFrame, path: str, partition_cols: Sequence[str]) -> None:
-    """Write partitioned parquet, replacing only the partitions present in `df`."""
+    """Write partitioned parquet, replacing only the partitions present in `df`.
+
+    A rebalance on the partition columns gathers each partition value into few
+    tasks (few files per partition), and adaptive execution splits a value
+    that is too large for one task, so a huge day never lands in one writer.
+    """
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", *partition_cols)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_cols)
         .parquet(path)
