@@ -2,10 +2,12 @@
 
 A broadcast hint skips Spark's own size estimate, so it is only safe on a side
 whose size is known to be small. `broadcast_if_small` counts at most
-`max_rows + 1` rows of the candidate (a bounded, cheap job on a dimension
-table) and broadcasts only under the bound; beyond it the side is returned
-unhinted and Spark plans a shuffle join, with adaptive execution still free to
-switch to a broadcast at run time from measured sizes.
+`max_rows + 1` rows per partition of the candidate and broadcasts only when
+the whole candidate holds no more than `max_rows` rows; beyond it the side is
+returned unhinted and Spark plans a shuffle join, with adaptive execution
+still free to switch to a broadcast at run time from measured sizes. The
+check costs at most one pass over the candidate, which in every job here is a
+dimension (IP ranges, airports, airlines, crawler metadata, a small matrix).
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
 
 
 def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when `df` has at most `max_rows` rows; reads no more than needed."""
+    """True when `df` has at most `max_rows` rows (each partition stops after `max_rows + 1`)."""
     return df.limit(max_rows + 1).count() <= max_rows
 
 

@@ -92,23 +92,29 @@ def write_csv(df: DataFrame, path: str, header: bool = True) -> None:
     df.write.mode("errorifexists").options(**CSV_OPTIONS).option("header", str(header).lower()).csv(path)
 
 
-# Inputs up to this many rows are small enough to redistribute cheaply.
+# Inputs up to this many rows, arriving in at most this many partitions, are
+# small enough to redistribute cheaply; the row check then reads at most
+# SPREAD_MAX_PARTITIONS * (SPREAD_MAX_ROWS + 1) rows.
 SPREAD_MAX_ROWS = 5_000_000
+SPREAD_MAX_PARTITIONS = 4
 
 
 def spread(df: DataFrame, min_partitions: int | None = None, max_rows: int = SPREAD_MAX_ROWS) -> DataFrame:
-    """Spread a small input that arrives in fewer partitions than there are cores.
+    """Spread a small input that arrives in very few partitions over the cores.
 
     A single unsplittable file (a gzip file, or a parquet file with one row
     group) is scanned by one task, and CPU-heavy work after it would then run
-    on one core. When the scan yields fewer partitions than the default
-    parallelism and a bounded count proves the input holds at most `max_rows`
-    rows, rows are hash-distributed (by all columns, so placement is
-    deterministic and retries see the same rows) over that many partitions.
-    Anything larger is returned untouched: a big input is never shuffled just
-    to spread it, even when it arrives in few, large, unsplittable files.
+    on one core. When the scan yields at most a few partitions, fewer than the
+    default parallelism, and a bounded count proves the input holds at most
+    `max_rows` rows, rows are hash-distributed (by all columns, so placement
+    is deterministic and retries see the same rows) over that many
+    partitions. Anything else is returned untouched: a big input is never
+    shuffled just to spread it.
     """
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target or df.limit(max_rows + 1).count() > max_rows:
+    partitions = df.rdd.getNumPartitions()
+    if partitions >= target or partitions > SPREAD_MAX_PARTITIONS:
+        return df
+    if df.limit(max_rows + 1).count() > max_rows:
         return df
     return df.repartition(target, *[F.col(c) for c in df.columns])
