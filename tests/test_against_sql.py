@@ -54,8 +54,8 @@ CASES = [
     ("flatten_page_views", loads.run_flatten_page_views, pageviews_sql.FLATTEN_PAGE_VIEWS),
     ("page_id_binary_codes", pageviews.run_page_id_binary_codes, pageviews_sql.PAGE_ID_BINARY_CODES),
     ("gpa_by_registration_catalog", _catalog_gpa, registrations_sql.GPA_BY_REGISTRATION),
-    ("parse_students", registrations.run_parse_students, registrations_sql.PARSE_STUDENTS),
-    ("parse_voters", registrations.run_parse_voters, registrations_sql.PARSE_VOTERS),
+    ("parse_students", loads.run_parse_students, registrations_sql.PARSE_STUDENTS),
+    ("parse_voters", loads.run_parse_voters, registrations_sql.PARSE_VOTERS),
     ("malformed_tsv_lines", loads.run_malformed_tsv_lines, registrations_sql.MALFORMED_TSV_LINES),
     ("student_voter_matches", registrations.run_student_voter_matches, registrations_sql.STUDENT_VOTER_MATCHES),
     ("voter_contributions_where", registrations.run_voter_contributions_where, registrations_sql.VOTER_CONTRIBUTIONS_WHERE),

@@ -8,7 +8,7 @@ import os
 import pytest
 
 from tributary.plans import registrations as reg
-from tributary.plans.loads import gpa_by_registration_catalog, write_malformed_lines
+from tributary.plans.loads import gpa_by_registration_catalog, parse_with_quarantine, write_malformed_lines
 from tributary.sources.tsv import parse_tsv, read_tsv
 
 STUDENTS = ["ann\t19\t2.5", "ann\t22\t3.6", "bo\t18\t4.0", "cy\t30\t1.4"]
@@ -123,3 +123,11 @@ def test_read_tsv_lenient_drops_and_strict_fails(spark, scratch):
     assert [tuple(r) for r in read_tsv(spark, f"{scratch}/t", fields, strict=False).collect()] == [("a", 1)]
     with pytest.raises(Exception, match="malformed"):
         read_tsv(spark, f"{scratch}/t", fields).collect()
+
+
+def test_parse_with_quarantine(spark, scratch):
+    lines = lines_df(spark, STUDENTS + ["x\t1", "y\tn/a\t1.0"])
+    rows = parse_with_quarantine(spark, lines, reg.STUDENT_FIELDS, "students", f"{scratch}/q")
+    assert rows.count() == len(STUDENTS)
+    assert sorted(tuple(r) for r in spark.read.parquet(f"{scratch}/q").collect()) == [
+        ("students", "x\t1", "field_count"), ("students", "y\tn/a\t1.0", "bad_number")]

@@ -12,6 +12,7 @@ from tributary.session import scratch_path
 from tributary.sources.catalog import ensure_database, insert_into, list_tables, recreate_table
 from tributary.sources.files import read_lines, read_table, spread
 from tributary.sources.sinks import upsert_snapshot, write_new, write_replacing_partitions
+from tributary.sources.tsv import parse_tsv, rejected, well_formed
 
 EVENT_SCHEMA = "event_time timestamp, ip string, country string, address string, day date"
 EVENT_COLUMNS = ["event_time", "day", "ip", "country", "address"]
@@ -71,6 +72,16 @@ def write_malformed_lines(spark: SparkSession, students: DataFrame, voters: Data
     return spark.read.parquet(path)
 
 
+def parse_with_quarantine(
+    spark: SparkSession, lines: DataFrame, fields, source: str, quarantine_path: str
+) -> DataFrame:
+    """Typed rows of the well-formed TSV lines; the rejected ones are written to
+    `quarantine_path` as (source, value, reason), one row per occurrence."""
+    parsed = parse_tsv(lines, fields)
+    write_new(rejected(parsed).select(F.lit(source).alias("source"), "value", "reason"), quarantine_path)
+    return well_formed(parsed, fields)
+
+
 def gpa_by_registration_catalog(
     spark: SparkSession,
     students_path: str,
@@ -129,3 +140,17 @@ def run_malformed_tsv_lines(spark: SparkSession, base: str) -> DataFrame:
     return write_malformed_lines(
         spark, read_table(spark, base, "students"), read_table(spark, base, "voters"), scratch_path(spark, "malformed")
     )
+
+
+def run_parse_students(spark: SparkSession, base: str) -> DataFrame:
+    return parse_with_quarantine(
+        spark, read_table(spark, base, "students"), registrations.STUDENT_FIELDS, "students",
+        scratch_path(spark, "students-rejected"),
+    )
+
+
+def run_parse_voters(spark: SparkSession, base: str) -> DataFrame:
+    return parse_with_quarantine(
+        spark, read_table(spark, base, "voters"), registrations.VOTER_FIELDS, "voters",
+        scratch_path(spark, "voters-rejected"),
+    )
