@@ -39,7 +39,7 @@ CASES = [
     ("matrix_product", matrices.run_matrix_product, matrices_sql.MATRIX_PRODUCT),
     ("matrix_transpose", matrices.run_matrix_transpose, matrices_sql.MATRIX_TRANSPOSE),
     ("matrix_vector_product", matrices.run_matrix_vector_product, matrices_sql.MATRIX_VECTOR_PRODUCT),
-    ("movie_pair_sum", matrices.run_movie_pair_sum, ratings_sql.MOVIE_PAIR_SUM),
+    ("movie_pair_sum", ratings.run_movie_pair_sum, ratings_sql.MOVIE_PAIR_SUM),
     ("ratings_clean", ratings.run_ratings_clean, ratings_sql.RATINGS_CLEAN),
     ("bad_user_ids", ratings.run_bad_user_ids, ratings_sql.BAD_USER_IDS),
     ("movie_rating_summary", ratings.run_movie_rating_summary, ratings_sql.MOVIE_RATING_SUMMARY),

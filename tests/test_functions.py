@@ -1,7 +1,6 @@
 """Column functions: exact edge cases, including odd rows."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from tributary.functions.maps import recode_by_map
 from tributary.functions.net import ipv4_to_long

@@ -2,7 +2,6 @@
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from tests.conftest import plan_text
 from tributary.operators.matrix import matrix_multiply, matrix_transpose, matrix_vector_multiply

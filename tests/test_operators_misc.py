@@ -1,6 +1,5 @@
 """Side-file enrichment, caching and ordered collection."""
 
-import pandas as pd
 from pyspark.sql import functions as F
 
 from tests.conftest import plan_text

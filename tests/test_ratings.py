@@ -37,7 +37,6 @@ def test_split_is_repeatable_and_partition_free(spark):
     clean = spark.createDataFrame(rows, "user_id int, movie_id int, rating float")
     a = R.split_ratings(clean)
     b = R.split_ratings(clean.repartition(5, "movie_id").orderBy(F.rand(1)))
-    key = lambda r: (r.user_id, r.movie_id)
     assert sorted(map(tuple, a.collect()), key=str) == sorted(map(tuple, b.collect()), key=str)
     share = a.where("split = 'test'").count() / a.count()
     assert 0.185 <= share <= 0.215

@@ -3,8 +3,6 @@ and equality with the batch jobs."""
 
 import os
 
-from pyspark.sql import functions as F
-
 from tributary.plans import words
 from tributary.streaming import jobs
 from tributary.streaming.sinks import latest_snapshot, start_append_parquet, start_complete_snapshots, stream_text

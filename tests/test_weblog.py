@@ -82,7 +82,6 @@ def test_parse_matches_the_line_regex(spark):
         f"ip [t]&url=&url=http:{S}&",
     ]
     df = spark.createDataFrame([(v,) for v in odd], "value string")
-    mine = df.select(weblog.parse_store_lines(df, S).columns[0])
     rows = weblog.parse_store_lines(df, S).collect()
     pat = weblog.LINE_PATTERN
     ref = df.select(
@@ -91,7 +90,7 @@ def test_parse_matches_the_line_regex(spark):
         F.regexp_extract("value", pat, 2).alias("t"),
         F.regexp_extract("value", pat, 3).alias("url"),
     ).collect()
-    assert mine.count() == len(odd)
+    assert len(rows) == len(odd)
     for r, e in zip(rows, ref):
         assert r.parsed == e.parsed
         if r.parsed:

@@ -31,14 +31,3 @@ def run_matrix_transpose(spark: SparkSession, base: str, name: str = "a") -> Dat
 def run_matrix_vector_product(spark: SparkSession, base: str) -> DataFrame:
     rows = read_table(spark, base, "matrix_rows")
     return matrix_vector_multiply(matrix(rows, "a"), first_column_vector(rows, "b"))
-
-
-def movie_pair_sum(ratings: DataFrame, target: int = 301) -> DataFrame:
-    """(pairs, found): ordered row pairs whose movie ids add up to `target`, a row may pair with itself."""
-    from tributary.operators.joins import pair_sum_counts
-
-    return pair_sum_counts(ratings, "movie_id", target, allow_self=True)
-
-
-def run_movie_pair_sum(spark: SparkSession, base: str) -> DataFrame:
-    return movie_pair_sum(read_table(spark, base, "ratings"))

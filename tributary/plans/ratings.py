@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 
 from tributary.functions.maps import entries_to_map
 from tributary.functions.numbers import parse_int
+from tributary.operators.joins import pair_sum_counts
+from tributary.session import scratch_path
 from tributary.sources.external import append_external, read_external
 
 DEFAULT_SEED = 42
@@ -159,6 +161,16 @@ def recommendation_export(
     return rows
 
 
+def movie_pair_sum(raw: DataFrame, target: int = 301) -> DataFrame:
+    """(pairs, found): ordered pairs of rating rows whose movie ids add up to `target`.
+
+    A row may pair with itself (rows carry no identity), so every other pair
+    counts in both orders and a movie id equal to half the target pairs with
+    itself. Movie ids are counted first, so repeated ids never multiply rows.
+    """
+    return pair_sum_counts(raw, "movie_id", target, allow_self=True)
+
+
 # Jobs over a folder of parquet tables.
 
 
@@ -214,8 +226,10 @@ def run_movie_rating_summary(spark: SparkSession, base: str) -> DataFrame:
 
 def run_recommendation_export(spark: SparkSession, base: str) -> DataFrame:
     """Export to a new parquet table under the checkpoint root and return what was appended."""
-    from tributary.session import scratch_path
-
     sink = scratch_path(spark, "recommendations")
     recommendation_export(spark, "parquet", {"path": f"{base.rstrip('/')}/ratings.parquet"}, "parquet", {"path": sink})
     return read_external(spark, "parquet", {"path": sink})
+
+
+def run_movie_pair_sum(spark: SparkSession, base: str) -> DataFrame:
+    return movie_pair_sum(_raw(spark, base))

@@ -27,13 +27,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tributary.functions.maps import recode_by_map
 from tributary.functions.net import ipv4_to_long
 from tributary.functions.text import field_at, literal_pattern, split_dropping_trailing, text_after_first
 from tributary.functions.times import parse_log_time, utc_day
 from tributary.operators.joins import range_lookup
 from tributary.operators.ranking import top_k_per_group, top_n
 from tributary.operators.sizing import broadcast_if_small
-from tributary.sources.files import read_lines, read_table, spread
+from tributary.sources.files import CSV_OPTIONS, read_csv_exact, read_lines, read_table, spread
 
 # Default store detail-page path that marks an app-store visit.
 STORE_PATH = "//store.appmarket.test/store/apps/details"
@@ -129,7 +130,7 @@ def parsed_visit_lines(lines: DataFrame, store_path: str = STORE_PATH) -> DataFr
     )
 
 
-def client_ip(value=None):
+def client_ip(value: Column | None = None) -> Column:
     """Text before the first space of a log line; null when the line has no space."""
     v = F.col("value") if value is None else value
     return F.when(F.instr(v, " ") > 0, F.substring_index(v, " ", 1))
@@ -226,15 +227,11 @@ def write_single_sorted_csv(report: DataFrame, path: str) -> None:
     The sort is global; coalescing to one partition keeps partition order, so
     the file is sorted. Fails if `path` exists.
     """
-    from tributary.sources.files import CSV_OPTIONS
-
     report.coalesce(1).write.mode("errorifexists").options(**CSV_OPTIONS).option("header", "false").csv(path)
 
 
 def read_report_csv(spark: SparkSession, path: str, schema: str = REPORT_SCHEMA) -> DataFrame:
     """Read back a report written by `write_single_sorted_csv`."""
-    from tributary.sources.files import read_csv_exact
-
     return read_csv_exact(spark, path, header=False, schema=schema)
 
 
@@ -490,18 +487,16 @@ def app_category_rows(metadata_lines: DataFrame) -> DataFrame:
     )
 
 
+# Default code-to-name dictionary for recoding country codes.
+DEFAULT_COUNTRY_NAMES = {"US": "United States", "DE": "Germany", "FR": "France", "JP": "Japan"}
+
+
 def recode_country_names(ranges: DataFrame, mapping: dict[str, str] | None = None) -> DataFrame:
     """(ip_from, ip_to, country, country_name) with names from a small dictionary."""
-    from tributary.functions.maps import recode_by_map
-
     mapping = DEFAULT_COUNTRY_NAMES if mapping is None else mapping
     return ranges.select("ip_from", "ip_to", "country", recode_by_map("country", mapping).alias("country_name"))
 
 
-# Default code-to-name dictionary for recoding country codes.
-DEFAULT_COUNTRY_NAMES = {"US": "United States", "DE": "Germany", "FR": "France", "JP": "Japan"}
-
-
 def tables(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(access_log, app_metadata, ip_ranges) read from a folder of parquet tables.
 
