@@ -18,6 +18,7 @@ from collections.abc import Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 
 def write_new(df: DataFrame, path: str, fmt: str = "parquet") -> None:
@@ -50,14 +51,14 @@ def _latest_version(spark: SparkSession, path: str) -> int | None:
     return None if newest is None else int(newest)
 
 
-def read_snapshot(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
+def read_snapshot(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
     """The newest version of a snapshot table, or None when it has none yet."""
     newest = _latest_version(spark, path)
     if newest is None:
         return None
     reader = spark.read
     if schema is not None:
-        reader = reader.schema(f"{schema}, version int")
+        reader = reader.schema(StructType([*schema.fields, StructField("version", IntegerType())]))
     return reader.parquet(path).where(F.col("version") == F.lit(newest)).drop("version")
 
 
@@ -67,7 +68,7 @@ def upsert_snapshot(spark: SparkSession, new_rows: DataFrame, path: str, keys: S
     `new_rows` must hold at most one row per key. Keys in the input replace
     their rows; other rows stay.
     """
-    current = read_snapshot(spark, path, new_rows.schema.simpleString()[len("struct<"):-1].replace(":", " "))
+    current = read_snapshot(spark, path, new_rows.schema)
     merged = new_rows if current is None else current.join(new_rows.select(*keys), list(keys), "left_anti").unionByName(new_rows)
     newest = _latest_version(spark, path)
     version = 0 if newest is None else newest + 1
