@@ -59,3 +59,12 @@ def start_append_parquet(result: DataFrame, output_path: str, checkpoint_path: s
     )
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
+
+
+def start_complete_console(result: DataFrame, checkpoint_path: str, rows: int = 20):
+    """Print the complete result to the console after each batch (for watching a
+    stream by hand; the printed rows pass through the driver)."""
+    return (
+        result.writeStream.outputMode("complete").format("console").option("numRows", rows)
+        .option("truncate", "false").option("checkpointLocation", checkpoint_path).start()
+    )
