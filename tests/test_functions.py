@@ -1,4 +1,4 @@
-"""Column functions: exact edge cases, including odd rows."""
+"""Column functions: exact edge cases, including odd rows (all values made up for the test)."""
 
 import pytest
 

@@ -1,4 +1,6 @@
-"""Keyed joins of every type, strict and lenient lookups, pair sums and the range join."""
+"""Keyed joins of every type, strict and lenient lookups, pair sums and the range join.
+
+Flights, codes and ranges are made up for the test."""
 
 import random
 

@@ -1,4 +1,4 @@
-"""Side-file enrichment, caching and ordered collection."""
+"""Side-file enrichment, caching and ordered collection. Employees and salaries are made up for the test."""
 
 from pyspark.sql import functions as F
 

@@ -1,4 +1,6 @@
-"""Market, page-view and word reports on small tables built here, odd rows included."""
+"""Market, page-view and word reports on small tables built here, odd rows included.
+
+All names, ids and amounts are made up for the test."""
 
 import datetime as dt
 
