@@ -62,25 +62,59 @@ def _run_complete(spark: SparkSession, result: DataFrame, name: str) -> DataFram
     return latest_snapshot(spark, out)
 
 
+def word_count_job(spark: SparkSession, source: str, output: str, checkpoint: str, files_per_batch: int = 1) -> DataFrame:
+    """Run the word count over parquet line files under `source` until they are
+    consumed; returns the latest complete result."""
+    lines = stream_table(spark, source, files_per_batch=files_per_batch)
+    start_complete_snapshots(word_count_stream(lines), output, checkpoint).awaitTermination()
+    return latest_snapshot(spark, output)
+
+
+def page_view_count_job(spark: SparkSession, source: str, output: str, checkpoint: str, files_per_batch: int = 1,
+                        day: str = pageviews.DEFAULT_AFTER) -> DataFrame:
+    """Run the page-view counts over parquet page-view files under `source`."""
+    rows = stream_table(spark, source, files_per_batch=files_per_batch)
+    start_complete_snapshots(page_view_count_stream(rows, day), output, checkpoint).awaitTermination()
+    return latest_snapshot(spark, output)
+
+
+def category_report_job(spark: SparkSession, source: str, metadata_lines: DataFrame, ranges: DataFrame, output: str,
+                        checkpoint: str, files_per_batch: int = 1, country: str = "US") -> DataFrame:
+    """Run the category report over parquet log-line files under `source`."""
+    lines = stream_table(spark, source, files_per_batch=files_per_batch)
+    report = category_report_stream(lines, metadata_lines, ranges, country)
+    start_complete_snapshots(report, output, checkpoint).awaitTermination()
+    return latest_snapshot(spark, output)
+
+
+def distinct_visits_job(spark: SparkSession, source: str, ranges: DataFrame, output: str, checkpoint: str,
+                        files_per_batch: int = 1, country: str = "US") -> DataFrame:
+    """Append each new distinct visit from parquet log-line files under `source`
+    to the parquet folder `output`; returns the folder's rows."""
+    lines = stream_table(spark, source, files_per_batch=files_per_batch)
+    start_append_parquet(distinct_visit_stream(lines, ranges, country), output, checkpoint).awaitTermination()
+    return spark.read.parquet(output)
+
+
+def _paths(spark: SparkSession, name: str) -> tuple[str, str]:
+    return scratch_path(spark, f"{name}-out"), scratch_path(spark, f"{name}-ckpt")
+
+
 def run_streaming_word_count(spark: SparkSession, base: str) -> DataFrame:
-    lines = stream_table(spark, table_glob(base, "app_metadata"))
-    return _run_complete(spark, word_count_stream(lines), "word-count")
+    return word_count_job(spark, table_glob(base, "app_metadata"), *_paths(spark, "word-count"))
 
 
 def run_streaming_page_view_counts(spark: SparkSession, base: str) -> DataFrame:
-    rows = stream_table(spark, table_glob(base, "page_views"))
-    return _run_complete(spark, page_view_count_stream(rows), "page-views")
+    return page_view_count_job(spark, table_glob(base, "page_views"), *_paths(spark, "page-views"))
 
 
 def run_streaming_top_categories(spark: SparkSession, base: str) -> DataFrame:
-    lines = stream_table(spark, table_glob(base, "access_log"))
-    report = category_report_stream(lines, read_table(spark, base, "app_metadata"), read_table(spark, base, "ip_ranges"))
-    return _run_complete(spark, report, "top-categories")
+    return category_report_job(
+        spark, table_glob(base, "access_log"), read_table(spark, base, "app_metadata"),
+        read_table(spark, base, "ip_ranges"), *_paths(spark, "top-categories"),
+    )
 
 
 def run_stream_parse_access_log(spark: SparkSession, base: str) -> DataFrame:
-    lines = stream_table(spark, table_glob(base, "access_log"))
-    visits = distinct_visit_stream(lines, read_table(spark, base, "ip_ranges"))
-    out, ckpt = scratch_path(spark, "visits-out"), scratch_path(spark, "visits-ckpt")
-    start_append_parquet(visits, out, ckpt).awaitTermination()
-    return spark.read.parquet(out)
+    return distinct_visits_job(spark, table_glob(base, "access_log"), read_table(spark, base, "ip_ranges"),
+                               *_paths(spark, "visits"))
