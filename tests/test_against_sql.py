@@ -85,6 +85,9 @@ CASES = [
     ("recode_country_names", weblog.run_recode_country_names, weblog_sql.RECODE_COUNTRY_NAMES),
     ("category_visits_by_day", weblog.run_category_visits_by_day, weblog_sql.CATEGORY_VISITS_BY_DAY),
     ("hourly_store_visits", weblog.run_hourly_store_visits, weblog_sql.HOURLY_STORE_VISITS),
+    ("category_share_by_country", weblog.run_category_share_by_country, weblog_sql.CATEGORY_SHARE_BY_COUNTRY),
+    ("market_amount_totals_by_market", markets.run_market_amount_totals_by_market,
+     markets_sql.MARKET_AMOUNT_TOTALS_BY_MARKET),
 ]
 
 

@@ -44,12 +44,16 @@ def top_markets_per_region(accounts: DataFrame, k: int = 2) -> DataFrame:
     )
 
 
-def amount_totals(accounts: DataFrame) -> DataFrame:
-    """(REGION, total_amount, priced_rows, unpriced_rows) with AMOUNT cast leniently."""
+def amount_totals(accounts: DataFrame, keys: tuple[str, ...] = ("REGION",)) -> DataFrame:
+    """(keys..., total_amount, priced_rows, unpriced_rows) with AMOUNT cast leniently.
+
+    AMOUNT counts when it is a plain decimal number; anything else ('', 'n/a')
+    is unpriced. Null keys are groups of their own.
+    """
     amount = F.when(F.col("AMOUNT").rlike(PLAIN_DECIMAL), F.col("AMOUNT"))
     return (
-        accounts.select("REGION", amount.alias("amount"))
-        .groupBy("REGION")
+        accounts.select(*keys, amount.alias("amount"))
+        .groupBy(*keys)
         .agg(
             # Summed as decimals so the total is exact whatever the row order,
             # then rounded once to a double.
@@ -74,3 +78,7 @@ def run_market_rows_by_region_market(spark: SparkSession, base: str) -> DataFram
 
 def run_market_amount_totals(spark: SparkSession, base: str) -> DataFrame:
     return amount_totals(read_table(spark, base, "market_accounts"))
+
+
+def run_market_amount_totals_by_market(spark: SparkSession, base: str) -> DataFrame:
+    return amount_totals(read_table(spark, base, "market_accounts"), ("REGION", "MARKET"))

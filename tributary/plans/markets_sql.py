@@ -29,3 +29,14 @@ SELECT "REGION", CAST(SUM(amount) AS DOUBLE) AS total_amount, COUNT(amount) AS p
        COUNT(*) - COUNT(amount) AS unpriced_rows
 FROM a GROUP BY "REGION"
 """
+
+MARKET_AMOUNT_TOTALS_BY_MARKET = r"""
+WITH a AS (
+  SELECT "REGION", "MARKET",
+         CASE WHEN regexp_full_match("AMOUNT", '-?[0-9]+(\.[0-9]+)?') THEN CAST("AMOUNT" AS DECIMAL(38, 12)) END AS amount
+  FROM market_accounts
+)
+SELECT "REGION", "MARKET", CAST(SUM(amount) AS DOUBLE) AS total_amount, COUNT(amount) AS priced_rows,
+       COUNT(*) - COUNT(amount) AS unpriced_rows
+FROM a GROUP BY "REGION", "MARKET"
+"""

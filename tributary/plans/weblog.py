@@ -24,7 +24,7 @@ rows while never joining raw visits: hot apps cannot skew the join.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tributary.functions.maps import recode_by_map
@@ -262,6 +262,19 @@ def category_counts_by_country(lines: DataFrame, metadata_lines: DataFrame, rang
     )
 
 
+def category_share_by_country(
+    lines: DataFrame, metadata_lines: DataFrame, ranges: DataFrame, store_path: str = STORE_PATH
+) -> DataFrame:
+    """(country, category, category_count, share): each category's part of its country's joined visits.
+
+    The window runs over the already aggregated report, one row per
+    (country, category), so each country's partition holds only its categories.
+    """
+    counts = category_counts_by_country(lines, metadata_lines, ranges, store_path)
+    total = F.sum("category_count").over(Window.partitionBy("country"))
+    return counts.withColumn("share", (F.col("category_count") / total).cast("double"))
+
+
 def top_apps_per_category(
     lines: DataFrame, metadata_lines: DataFrame, ranges: DataFrame, country: str = "US", k: int = 3,
     store_path: str = STORE_PATH,
@@ -609,3 +622,8 @@ def run_category_visits_by_day(spark: SparkSession, base: str) -> DataFrame:
 
 def run_hourly_store_visits(spark: SparkSession, base: str) -> DataFrame:
     return hourly_store_visits(tables(spark, base)[0])
+
+
+def run_category_share_by_country(spark: SparkSession, base: str) -> DataFrame:
+    lines, meta, ranges = tables(spark, base)
+    return category_share_by_country(lines, meta, ranges)

@@ -199,3 +199,14 @@ HOURLY_STORE_VISITS = _VISITS + _LOG_TIME + """
 SELECT date_trunc('hour', event_time) AS hour, COUNT(*) AS visit_lines, COUNT(DISTINCT ip) AS clients
 FROM timed WHERE event_time IS NOT NULL GROUP BY 1
 """
+
+CATEGORY_SHARE_BY_COUNTRY = _VISITS + """
+, counts AS (
+  SELECT v.country, m.category, COUNT(*) AS category_count
+  FROM visits v JOIN metadata m ON v.address = m.address
+  GROUP BY v.country, m.category
+)
+SELECT country, category, category_count,
+       category_count / SUM(category_count) OVER (PARTITION BY country) AS share
+FROM counts
+"""
