@@ -37,7 +37,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     context). Only when neither is set, as in a local test session, a fresh
     temporary folder is made and registered as the checkpoint directory.
     """
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:  # sessions without a SparkContext (Spark Connect) use the setting alone
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured:
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder for intermediate tables")
+        return configured.rstrip("/")
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")

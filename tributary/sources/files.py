@@ -111,8 +111,11 @@ def spread(df: DataFrame, min_partitions: int | None = None, max_rows: int = SPR
     partitions. Anything else is returned untouched: a big input is never
     shuffled just to spread it.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    partitions = df.rdd.getNumPartitions()
+    try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (Spark Connect): leave the input as it is
+        return df
     if partitions >= target or partitions > SPREAD_MAX_PARTITIONS:
         return df
     if df.limit(max_rows + 1).count() > max_rows:
