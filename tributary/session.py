@@ -34,8 +34,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
     Uses the cluster's `spark.checkpoint.dir` (or a directory already set on the
-    context). Only when neither is set, as in a local test session, a fresh
-    temporary folder is made and registered as the checkpoint directory.
+    context). Only a local session with neither set gets a fresh temporary
+    folder registered as its checkpoint directory; a cluster session without
+    the setting is an error, since a machine-local folder is not shared.
     """
     try:
         sc = spark.sparkContext
@@ -49,6 +50,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current.rstrip("/")
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder for intermediate tables")
         configured = tempfile.mkdtemp(prefix="tributary-ckpt-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir().rstrip("/")
