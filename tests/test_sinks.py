@@ -40,7 +40,9 @@ def test_partition_replace_and_snapshots(spark, scratch):
 
 def test_spread_only_small_inputs(spark):
     one = spark.createDataFrame([(i,) for i in range(10)], "v int").coalesce(1)
-    assert spread(one).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    spread_one = spread(one)
+    assert spread_one.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    assert sorted(r.v for r in spread_one.collect()) == list(range(10))
     many = spark.range(100).repartition(spark.sparkContext.defaultParallelism * 2)
     assert spread(many) is many
     big = spark.range(1000).coalesce(1)

@@ -3,7 +3,7 @@
 Jobs never create their own session; they take one. `build_session` is a
 convenience for scripts and tests with settings that suit these jobs: adaptive
 execution (runtime join re-planning, partition coalescing, skew-join splitting),
-UTC session time and no web UI.
+UTC session time, no web UI, and checkpoint files removed once unreferenced.
 """
 
 from __future__ import annotations
@@ -26,6 +26,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .getOrCreate()
     )
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tributary.session import checkpoint_root
+
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read the parquet table `name` stored as `{base}/{name}.parquet`."""
@@ -107,9 +109,12 @@ def spread(df: DataFrame, min_partitions: int | None = None, max_rows: int = SPR
     on one core. When the scan yields at most a few partitions, fewer than the
     default parallelism, and a bounded count proves the input holds at most
     `max_rows` rows, rows are hash-distributed (by all columns, so placement
-    is deterministic and retries see the same rows) over that many
-    partitions. Anything else is returned untouched: a big input is never
-    shuffled just to spread it.
+    is deterministic) over that many partitions and checkpointed to the
+    shared checkpoint folder. The checkpoint makes the redistribution stick:
+    without it the optimizer pushes filters (and the work in them) below the
+    exchange into the single scan task. It also cuts lineage back to the
+    unsplittable file. Anything else is returned untouched: a big input is
+    never shuffled or copied just to spread it.
     """
     try:
         target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
@@ -120,4 +125,5 @@ def spread(df: DataFrame, min_partitions: int | None = None, max_rows: int = SPR
         return df
     if df.limit(max_rows + 1).count() > max_rows:
         return df
-    return df.repartition(target, *[F.col(c) for c in df.columns])
+    checkpoint_root(df.sparkSession)
+    return df.repartition(target, *[F.col(c) for c in df.columns]).checkpoint(eager=True)
