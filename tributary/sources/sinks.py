@@ -8,7 +8,8 @@
   `version=N`; a merge writes version N+1 = rows of version N whose key is not
   in the input, plus the input rows. Reading picks the newest version, so
   readers never see a half-written table and the same merge twice is a no-op
-  on content.
+  on content. Merges into one table must run one at a time (two concurrent
+  merges would pick the same next version and the second would fail).
 """
 
 from __future__ import annotations
