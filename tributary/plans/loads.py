@@ -118,6 +118,7 @@ def gpa_by_registration_catalog(
 
 
 def run_store_visit_events(spark: SparkSession, base: str) -> DataFrame:
+    """Write parsed store visits as timestamped, geolocated events partitioned by UTC day."""
     return load_visit_events(
         spark, spread(read_table(spark, base, "access_log")), read_table(spark, base, "ip_ranges"),
         scratch_path(spark, "visit-events"), scratch_path(spark, "visit-events-rejected"),
@@ -125,24 +126,29 @@ def run_store_visit_events(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_app_category_dimension(spark: SparkSession, base: str) -> DataFrame:
+    """Upsert the app dimension (one category per app id) from crawler lines."""
     return merge_app_dimension(spark, read_table(spark, base, "app_metadata"), scratch_path(spark, "app-dimension"))
 
 
 def run_dedup_access_log(spark: SparkSession, base: str) -> DataFrame:
+    """Write each distinct log line once with its number of occurrences."""
     return write_distinct_lines(spark, spread(read_table(spark, base, "access_log")), scratch_path(spark, "distinct-lines"))
 
 
 def run_flatten_page_views(spark: SparkSession, base: str) -> DataFrame:
+    """Write page views as one row per viewer."""
     return write_flat_page_views(spark, read_table(spark, base, "page_views"), scratch_path(spark, "flat-page-views"))
 
 
 def run_malformed_tsv_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Write the student and voter lines that fail parsing, with the reason."""
     return write_malformed_lines(
         spark, read_table(spark, base, "students"), read_table(spark, base, "voters"), scratch_path(spark, "malformed")
     )
 
 
 def run_parse_students(spark: SparkSession, base: str) -> DataFrame:
+    """Typed student rows; malformed lines go to a quarantine folder."""
     return parse_with_quarantine(
         spark, read_table(spark, base, "students"), registrations.STUDENT_FIELDS, "students",
         scratch_path(spark, "students-rejected"),
@@ -150,6 +156,7 @@ def run_parse_students(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_parse_voters(spark: SparkSession, base: str) -> DataFrame:
+    """Typed voter rows; malformed lines go to a quarantine folder."""
     return parse_with_quarantine(
         spark, read_table(spark, base, "voters"), registrations.VOTER_FIELDS, "voters",
         scratch_path(spark, "voters-rejected"),

@@ -73,12 +73,15 @@ def run_top_markets_per_region_csv(spark: SparkSession, csv_path: str, k: int =
 
 
 def run_market_rows_by_region_market(spark: SparkSession, base: str) -> DataFrame:
+    """Account rows per region and market, null a group on either side."""
     return market_rows(read_table(spark, base, "market_accounts"))
 
 
 def run_market_amount_totals(spark: SparkSession, base: str) -> DataFrame:
+    """Total opportunity amount per region, with priced and unpriced row counts."""
     return amount_totals(read_table(spark, base, "market_accounts"))
 
 
 def run_market_amount_totals_by_market(spark: SparkSession, base: str) -> DataFrame:
+    """Total opportunity amount per region and market, with priced and unpriced row counts."""
     return amount_totals(read_table(spark, base, "market_accounts"), ("REGION", "MARKET"))

@@ -20,6 +20,7 @@ def first_column_vector(rows: DataFrame, name: str) -> DataFrame:
 
 
 def run_matrix_product(spark: SparkSession, base: str) -> DataFrame:
+    """Product of matrices 'a' and 'b', one row per output cell."""
     rows = read_table(spark, base, "matrix_rows")
     return matrix_multiply(matrix(rows, "a"), matrix(rows, "b"))
 
@@ -29,5 +30,6 @@ def run_matrix_transpose(spark: SparkSession, base: str, name: str = "a") -> Dat
 
 
 def run_matrix_vector_product(spark: SparkSession, base: str) -> DataFrame:
+    """Each row of matrix 'a' times the vector of the first elements of the rows of 'b'."""
     rows = read_table(spark, base, "matrix_rows")
     return matrix_vector_multiply(matrix(rows, "a"), first_column_vector(rows, "b"))

@@ -184,6 +184,7 @@ def _model_and_split(spark: SparkSession, base: str):
 
 
 def run_ratings_clean(spark: SparkSession, base: str) -> DataFrame:
+    """Ratings with a leniently cast user id; rows without a valid user are dropped."""
     return clean_ratings(_raw(spark, base))
 
 
@@ -192,30 +193,36 @@ def run_bad_user_ids(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_ratings_train_test_split(spark: SparkSession, base: str) -> DataFrame:
+    """Seeded, repeatable 80/20 split of the clean ratings."""
     return split_ratings(clean_ratings(_raw(spark, base)))
 
 
 def run_als_factors(spark: SparkSession, base: str) -> DataFrame:
+    """User and movie factor vectors fitted by ALS on the training split."""
     model, _ = _model_and_split(spark, base)
     return factors(model)
 
 
 def run_als_holdout_predictions(spark: SparkSession, base: str) -> DataFrame:
+    """Predictions for held-out ratings whose user and movie were trained."""
     model, split = _model_and_split(spark, base)
     return holdout_predictions(model, test_side(split))
 
 
 def run_als_holdout_rmse(spark: SparkSession, base: str) -> DataFrame:
+    """Held-out RMSE of the model next to a training-mean baseline."""
     model, split = _model_and_split(spark, base)
     return holdout_rmse(holdout_predictions(model, test_side(split)), train_side(split))
 
 
 def run_recommend_for_users(spark: SparkSession, base: str) -> DataFrame:
+    """Best 3 movies for every trained user, best first."""
     model, _ = _model_and_split(spark, base)
     return recommend_users(model)
 
 
 def run_recommend_for_items(spark: SparkSession, base: str) -> DataFrame:
+    """Best 3 users for every trained movie, best first."""
     model, _ = _model_and_split(spark, base)
     return recommend_items(model)
 

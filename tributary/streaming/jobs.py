@@ -101,14 +101,17 @@ def _paths(spark: SparkSession, name: str) -> tuple[str, str]:
 
 
 def run_streaming_word_count(spark: SparkSession, base: str) -> DataFrame:
+    """Running word count over a stream of crawler lines."""
     return word_count_job(spark, table_glob(base, "app_metadata"), *_paths(spark, "word-count"))
 
 
 def run_streaming_page_view_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Running page-view counts over a stream of page-view rows."""
     return page_view_count_job(spark, table_glob(base, "page_views"), *_paths(spark, "page-views"))
 
 
 def run_streaming_top_categories(spark: SparkSession, base: str) -> DataFrame:
+    """Running category report over a stream of log lines."""
     return category_report_job(
         spark, table_glob(base, "access_log"), read_table(spark, base, "app_metadata"),
         read_table(spark, base, "ip_ranges"), *_paths(spark, "top-categories"),
@@ -116,5 +119,6 @@ def run_streaming_top_categories(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_stream_parse_access_log(spark: SparkSession, base: str) -> DataFrame:
+    """Stream the log and append each new distinct geolocated store visit."""
     return distinct_visits_job(spark, table_glob(base, "access_log"), read_table(spark, base, "ip_ranges"),
                                *_paths(spark, "visits"))
