@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tributary.functions.maps import entries_to_map
 from tributary.functions.numbers import parse_int
 from tributary.operators.joins import pair_sum_counts
-from tributary.session import scratch_path
+from tributary.session import checkpoint_root, scratch_path
 from tributary.sources.external import append_external, read_external
 
 DEFAULT_SEED = 42
@@ -79,12 +79,25 @@ def test_side(split: DataFrame) -> DataFrame:
     return split.where(F.col("split") == "test").drop("split")
 
 
-def fit_als(train: DataFrame, rank: int = 10, max_iter: int = 5, reg_param: float = 0.01, seed: int = DEFAULT_SEED) -> ALSModel:
-    """Explicit-feedback ALS on (user_id, movie_id, rating); unseen ids are dropped at scoring."""
+def fit_als(train: DataFrame, rank: int = 10, max_iter: int = 5, reg_param: float = 0.01, seed: int = DEFAULT_SEED,
+            num_blocks: int | None = None, checkpoint_interval: int = 10) -> ALSModel:
+    """Explicit-feedback ALS on (user_id, movie_id, rating); unseen ids are dropped at scoring.
+
+    User and item blocks default to the cluster's parallelism (never fewer than
+    MLlib's 10), so each block stays a manageable size as ratings grow. With
+    more iterations than `checkpoint_interval`, factors are checkpointed to the
+    shared checkpoint folder at that interval, which bounds what a lost
+    executor forces Spark to recompute; the five iterations used here keep a
+    short lineage and need none.
+    """
+    spark = train.sparkSession
+    checkpoint_root(spark)
+    blocks = num_blocks or max(10, spark.sparkContext.defaultParallelism)
     als = ALS(
         rank=rank, maxIter=max_iter, regParam=reg_param, seed=seed,
         userCol="user_id", itemCol="movie_id", ratingCol="rating",
         coldStartStrategy="drop", implicitPrefs=False,
+        numUserBlocks=blocks, numItemBlocks=blocks, checkpointInterval=checkpoint_interval,
     )
     return als.fit(train)
 
