@@ -88,6 +88,7 @@ CASES = [
     ("category_share_by_country", weblog.run_category_share_by_country, weblog_sql.CATEGORY_SHARE_BY_COUNTRY),
     ("market_amount_totals_by_market", markets.run_market_amount_totals_by_market,
      markets_sql.MARKET_AMOUNT_TOTALS_BY_MARKET),
+    ("client_ip_concentration", weblog.run_client_ip_concentration, weblog_sql.CLIENT_IP_CONCENTRATION),
 ]
 
 

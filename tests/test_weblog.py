@@ -207,3 +207,13 @@ def test_heavy_parse_is_not_repeated(spark):
     assert ".*?" not in plan  # no backtracking line regex
     assert plan.count("split(value") <= 2  # the line is split once per step, not once per use
     assert "BroadcastHashJoin" in plan and "NestedLoop" not in plan
+
+
+def test_client_ip_concentration_with_ties(spark):
+    lines = [f"{ip} x" for ip, n in [("a", 5), ("b", 3), ("c", 3), ("d", 1), ("e", 1)] for _ in range(n)] + ["nospace"]
+    df = spark.createDataFrame([(v,) for v in lines], "value string")
+    r = weblog.client_ip_concentration(df, 50.0).first()
+    assert (r.clients, r.lines, r.top_clients) == (5, 14, 3)
+    assert r.top_client_share == 5 / 14 and r.top_clients_share == 11 / 14
+    r2 = weblog.client_ip_concentration(df, 30.0).first()
+    assert (r2.top_clients, r2.top_clients_share) == (2, 8 / 14)

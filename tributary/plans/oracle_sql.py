@@ -73,4 +73,5 @@ def all_queries() -> dict[str, str]:
         "hourly_store_visits": weblog_sql.HOURLY_STORE_VISITS,
         "category_share_by_country": weblog_sql.CATEGORY_SHARE_BY_COUNTRY,
         "market_amount_totals_by_market": markets_sql.MARKET_AMOUNT_TOTALS_BY_MARKET,
+        "client_ip_concentration": weblog_sql.CLIENT_IP_CONCENTRATION,
     }

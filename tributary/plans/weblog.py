@@ -485,6 +485,44 @@ def top_client_ips(lines: DataFrame, n: int = 10) -> DataFrame:
     )
 
 
+def client_ip_concentration(lines: DataFrame, percent: float = 1.0) -> DataFrame:
+    """(clients, lines, top_client_share, top_clients, top_clients_share): how much of
+    the log comes from its busiest clients, a bot and proxy indicator.
+
+    clients are the distinct ips (text before the first space); lines counts
+    every log line. top_clients = ceil(clients * percent / 100), and
+    top_clients_share is the share of all lines sent by that many busiest
+    clients. Ips are never ranked one by one: per-ip counts are folded into a
+    histogram (how many clients sent n lines), which has one row per distinct
+    count, and the top-k total is read off its running sums exactly, ties
+    included (which of several tied clients is "in" does not change the sum).
+    """
+    total = lines.count()
+    per_ip = lines.select(client_ip().alias("ip")).where(F.col("ip").isNotNull()).groupBy("ip").agg(
+        F.count(F.lit(1)).alias("n"))
+    hist = per_ip.groupBy("n").agg(F.count(F.lit(1)).alias("ips"))
+    running = Window.orderBy(F.col("n").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    everything = Window.partitionBy(F.lit(1))
+    steps = (
+        hist.withColumn("cum_ips", F.sum("ips").over(running))
+        .withColumn("cum_lines", F.sum(F.col("n") * F.col("ips")).over(running))
+        .withColumn("clients", F.sum("ips").over(everything))
+        .withColumn("k", F.ceil(F.col("clients") * F.lit(percent) / F.lit(100.0)).cast("long"))
+        .withColumn("prev_ips", F.col("cum_ips") - F.col("ips"))
+        .withColumn("prev_lines", F.col("cum_lines") - F.col("n") * F.col("ips"))
+    )
+    at_threshold = (F.col("prev_ips") < F.col("k")) & (F.col("k") <= F.col("cum_ips"))
+    top_lines = F.col("prev_lines") + (F.col("k") - F.col("prev_ips")) * F.col("n")
+    denominator = F.lit(float(total) if total else None)
+    return steps.agg(
+        F.max("clients").alias("clients"),
+        F.lit(total).cast("long").alias("lines"),
+        (F.max("n") / denominator).alias("top_client_share"),
+        F.max("k").alias("top_clients"),
+        (F.max(F.when(at_threshold, top_lines)) / denominator).alias("top_clients_share"),
+    )
+
+
 def dedup_lines(lines: DataFrame) -> DataFrame:
     """(value, occurrences): each distinct line once, compared byte for byte."""
     return lines.groupBy("value").agg(F.count(F.lit(1)).alias("occurrences"))
@@ -627,3 +665,8 @@ def run_hourly_store_visits(spark: SparkSession, base: str) -> DataFrame:
 def run_category_share_by_country(spark: SparkSession, base: str) -> DataFrame:
     lines, meta, ranges = tables(spark, base)
     return category_share_by_country(lines, meta, ranges)
+
+
+def run_client_ip_concentration(spark: SparkSession, base: str) -> DataFrame:
+    # Read unspread, as for top_client_ips: one substring per line and a footer count.
+    return client_ip_concentration(read_table(spark, base, "access_log"))

@@ -210,3 +210,16 @@ SELECT country, category, category_count,
        category_count / SUM(category_count) OVER (PARTITION BY country) AS share
 FROM counts
 """
+
+CLIENT_IP_CONCENTRATION = """
+WITH per_ip AS (
+  SELECT split_part(value, ' ', 1) AS ip, COUNT(*) AS n FROM access_log WHERE position(' ' IN value) > 0 GROUP BY 1
+), ranked AS (
+  SELECT n, row_number() OVER (ORDER BY n DESC, ip) AS pos, COUNT(*) OVER () AS clients FROM per_ip
+), total AS (SELECT COUNT(*) AS lines FROM access_log)
+SELECT MAX(clients) AS clients, (SELECT lines FROM total) AS lines,
+       MAX(n) / (SELECT lines FROM total) AS top_client_share,
+       CAST(CEIL(MAX(clients) * 1.0 / 100) AS BIGINT) AS top_clients,
+       SUM(n) FILTER (WHERE pos <= CEIL(clients * 1.0 / 100)) / (SELECT lines FROM total) AS top_clients_share
+FROM ranked
+"""
