@@ -41,3 +41,26 @@ def test_strict_lookup_plan_fails_only_at_run_time(spark, data_dir):
 
 def test_streaming_jobs_are_registered(spark):
     assert callable(streaming.run_streaming_word_count) and callable(streaming.run_stream_parse_access_log)
+
+
+def formatted_plan(df, capsys) -> str:
+    df.explain("formatted")
+    return capsys.readouterr().out
+
+
+def test_scans_read_only_needed_columns(spark, data_dir, capsys):
+    folder = os.path.join(data_dir, "sf0.001")
+    plan = formatted_plan(markets.run_market_rows_by_region_market(spark, folder), capsys)
+    assert "ReadSchema: struct<REGION:string,MARKET:string>" in plan
+    plan = formatted_plan(flights.run_departures_per_airport(spark, folder), capsys)
+    assert "ReadSchema: struct<origin:string>" in plan and "ReadSchema: struct<code:string,city:string>" in plan
+
+
+def test_date_filter_reaches_the_scan(spark, data_dir, capsys):
+    plan = formatted_plan(pageviews.run_page_view_counts(spark, os.path.join(data_dir, "sf0.001")), capsys)
+    assert "PushedFilters: [IsNotNull(view_date), GreaterThan(view_date,2024-03-15)]" in plan
+
+
+def test_country_filter_reaches_the_range_scan(spark, data_dir, capsys):
+    plan = formatted_plan(weblog.run_parse_access_log(spark, os.path.join(data_dir, "sf0.001")), capsys)
+    assert "EqualTo(country,US)" in plan
