@@ -496,6 +496,9 @@ def client_ip_concentration(lines: DataFrame, percent: float = 1.0) -> DataFrame
     histogram (how many clients sent n lines), which has one row per distinct
     count, and the top-k total is read off its running sums exactly, ties
     included (which of several tied clients is "in" does not change the sum).
+    The running sums are one window over the histogram in a single task, which
+    stays small: k distinct counts need at least k(k+1)/2 lines, so N lines
+    give at most about sqrt(2N) histogram rows (1.4M for 10^12 lines).
     """
     total = lines.count()
     per_ip = lines.select(client_ip().alias("ip")).where(F.col("ip").isNotNull()).groupBy("ip").agg(
