@@ -1,4 +1,4 @@
-"""File sources: parquet tables, raw text lines (plain or gzip), headed CSV."""
+"""File sources: parquet tables, raw text lines (plain or gzip), exact CSV round trips, and spreading of small unsplittable inputs."""
 
 from __future__ import annotations
 
