@@ -1,4 +1,5 @@
-"""File sources: parquet tables, raw text lines (plain or gzip), exact CSV round trips, and spreading of small unsplittable inputs."""
+"""File sources: parquet tables, raw text lines (plain or gzip), exact CSV round
+trips, and spreading of small unsplittable inputs over the cores."""
 
 from __future__ import annotations
 
