@@ -48,3 +48,40 @@ def test_sum_where_and_exists(spark):
     assert tuple(sum_where(emp, "salary", F.col("dept") == 99).first()) == (0.0, 0)
     assert tuple(count_and_exists(emp).first()) == (5, True)
     assert tuple(count_and_exists(emp.where("dept = 99")).first()) == (0, False)
+
+
+def test_grouped_aggregates_keep_null_groups(spark):
+    from tributary.operators.aggregates import avg_by, count_by, count_distinct_by, sum_by
+
+    df = spark.createDataFrame([("a", 1, "x"), ("a", 3, None), (None, 5, "y"), (None, None, "y")], "k string, v int, w string")
+    assert {tuple(r) for r in count_by(df, ["k"]).collect()} == {("a", 2), (None, 2)}
+    assert {tuple(r) for r in count_distinct_by(df, ["k"], "w", "n").collect()} == {("a", 1), (None, 1)}
+    assert {tuple(r) for r in avg_by(df, ["k"], "v").collect()} == {("a", 2.0), (None, 5.0)}
+    assert {tuple(r) for r in sum_by(df, ["k"], "v").collect()} == {("a", 4), (None, 5)}
+
+
+def test_join_on_condition_keeps_both_keys(spark):
+    from tributary.operators.joins import join_on_condition
+
+    left = spark.createDataFrame([("ann", 1), ("ann", 2), ("bo", 3)], "name string, s int")
+    right = spark.createDataFrame([("ann", "g"), ("ann", "b"), (None, "n")], "vname string, r string")
+    rows = join_on_condition(left, right, F.col("name") == F.col("vname")).collect()
+    assert len(rows) == 4 and all(r.name == r.vname == "ann" for r in rows)
+
+
+def test_coordinates_include_zeros(spark):
+    from tributary.operators.matrix import to_coordinates
+
+    df = spark.createDataFrame([(7, [0.0, 2.0])], "i long, values array<double>")
+    assert sorted(tuple(r) for r in to_coordinates(df).collect()) == [(7, 0, 0.0), (7, 1, 2.0)]
+
+
+def test_store_visit_regex_agrees_with_substring_test(spark):
+    from tributary.plans import weblog
+
+    s = "//play.example.test/store/apps/details"
+    values = [f"x&url={sch}{s}?id=a" for sch in ("http:", "https:", "http%3A", "https%3A", "HTTPS:", "ftp:")]
+    values += [f"x&url=https:{s.replace('.', 'x')}", f"&url=http%3a{s}", ""]
+    df = spark.createDataFrame([(v,) for v in values], "value string")
+    got = df.select(F.col("value").rlike(weblog.store_visit_pattern(s)).alias("a"), weblog.is_store_visit(s).alias("b")).collect()
+    assert [r.a for r in got] == [r.b for r in got] == [True, True, True, True, False, False, False, False, False]
