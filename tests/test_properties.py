@@ -56,3 +56,25 @@ def test_binary_round_trip(spark, values):
     rows = df.select("c", encode_binary("c").alias("b")).select("c", "b", decode_binary("b").alias("d")).collect()
     assert all(r.c == r.d for r in rows)
     assert all(r.b == (format(r.c, "b") if r.c >= 0 else format(r.c + 2 ** 64, "b")) for r in rows)
+
+
+STORE = "//play.example.test/store/apps/details"
+FRAGMENTS = [" ", "[", "]", "&url=", "&", "%26", "https:", "http%3A", STORE, "id=", "id%3D", "a", "1.2.3.4", "x&"]
+LAZY_LINE = __import__("re").compile(r"(?s)(.*?) .*?\[(.*?)\].*?&url=(.*?)(?:&|%26).*")
+
+
+@SETTINGS
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=14).map("".join), min_size=1, max_size=60))
+def test_line_parse_equals_lazy_regex(spark, lines):
+    from tributary.plans import weblog
+
+    # Every line is made to qualify, so the parse itself is what is compared.
+    values = [f"{line}&url=https:{STORE}{tail}" for line, tail in zip(lines, reversed(lines))]
+    df = spark.createDataFrame([(v,) for v in values], "value string")
+    rows = {r.value: r for r in weblog.parse_store_lines(df, STORE).collect()}
+    for v in values:
+        m = LAZY_LINE.match(v)
+        r = rows[v]
+        assert r.parsed == bool(m), v
+        if m:
+            assert (r.ip, r.time_text, r.url) == (m.group(1), m.group(2), m.group(3)), v
