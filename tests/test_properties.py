@@ -78,3 +78,22 @@ def test_line_parse_equals_lazy_regex(spark, lines):
         assert r.parsed == bool(m), v
         if m:
             assert (r.ip, r.time_text, r.url) == (m.group(1), m.group(2), m.group(3)), v
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.sampled_from(["g1", "g2", None]), st.integers(0, 5)), min_size=1, max_size=40),
+       st.integers(1, 4))
+def test_top_k_with_ties_matches_python(spark, rows, k):
+    from pyspark.sql import functions as F
+
+    from tributary.operators.ranking import top_k_per_group
+
+    data = [(i, g, v) for i, (g, v) in enumerate(rows)]
+    df = spark.createDataFrame(data, "id int, g string, v int")
+    got = {(r.id, r["rank"]) for r in top_k_per_group(df, ["g"], [F.col("v").desc()], k).collect()}
+    want = set()
+    for i, g, v in data:
+        rank = 1 + sum(1 for _, g2, v2 in data if g2 == g and v2 > v)
+        if rank <= k:
+            want.add((i, rank))
+    assert got == want
