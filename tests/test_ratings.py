@@ -94,3 +94,11 @@ def test_movie_rating_summary(spark):
     raw = spark.createDataFrame([("1", 5, 4.0), ("1", 5, None), ("x", 5, 2.0), ("2", 6, None)], "users string, movie_id int, rating float")
     got = {r.movie_id: (r.ratings, r.avg_rating, r.raters) for r in R.movie_rating_summary(raw).collect()}
     assert got == {5: (2, 3.0, 2), 6: (0, None, 1)}
+
+
+def test_fits_are_repeatable(planted):
+    _, split, train, model = planted
+    again = R.fit_als(R.train_side(split))
+    first = {(r.side, r.id): list(r.features) for r in R.factors(model).collect()}
+    second = {(r.side, r.id): list(r.features) for r in R.factors(again).collect()}
+    assert first == second
