@@ -1,5 +1,6 @@
-"""Each exact job at sf0.01 compared with its DuckDB statement (order-insensitive,
-floats by relative tolerance), plus the sort orders the statements cannot check."""
+"""Each exact job compared with its DuckDB statement at sf0.01 and on the odd tables
+(order-insensitive, floats by relative tolerance), plus the sort orders the statements
+cannot check."""
 
 import os
 
@@ -97,15 +98,17 @@ def sf001(data_dir):
     return os.path.join(data_dir, "sf0.01")
 
 
-@pytest.fixture(scope="module")
-def duck(sf001):
-    return duckdb_over(sf001)
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def folder_and_duck(request, data_dir):
+    folder = os.path.join(data_dir, request.param)
+    return folder, duckdb_over(folder)
 
 
 @pytest.mark.parametrize("name, job, sql", CASES, ids=[c[0] for c in CASES])
-def test_job_equals_sql(spark, sf001, duck, tmp_path, monkeypatch, name, job, sql):
+def test_job_equals_sql(spark, folder_and_duck, tmp_path, monkeypatch, name, job, sql):
+    folder, duck = folder_and_duck
     monkeypatch.setenv("TRIBUTARY_TEST_SCRATCH", str(tmp_path))
-    got = job(spark, sf001).collect()
+    got = job(spark, folder).collect()
     want = duck.sql(sql).fetchall()
     only_job, only_sql = diff(got, want)
     assert not only_job and not only_sql, (list(only_job)[:3], list(only_sql)[:3])
