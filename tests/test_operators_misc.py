@@ -41,13 +41,13 @@ def test_collect_ordered_ignores_input_order(spark):
 
 
 def test_sum_where_and_exists(spark):
-    emp = spark.createDataFrame(
-        [("Emily", 1000, 10), ("John", 2000, 11), ("Sam", 10000, 10), ("Riley", 3000, 13), ("Jim", 6000, 10)],
-        "name string, salary int, dept int")
-    assert sum_where(emp, "salary", "dept = 10").first()[0] == 17000.0
-    assert tuple(sum_where(emp, "salary", F.col("dept") == 99).first()) == (0.0, 0)
-    assert tuple(count_and_exists(emp).first()) == (5, True)
-    assert tuple(count_and_exists(emp.where("dept = 99")).first()) == (0, False)
+    stock = spark.createDataFrame(
+        [("pump", 120, 3), ("valve", 45, 4), ("gauge", 80, 3), ("hose", None, 3)],
+        "part string, price int, shelf int")
+    assert sum_where(stock, "price", "shelf = 3").first()[0] == 200.0
+    assert tuple(sum_where(stock, "price", F.col("shelf") == 99).first()) == (0.0, 0)
+    assert tuple(count_and_exists(stock).first()) == (4, True)
+    assert tuple(count_and_exists(stock.where("shelf = 99")).first()) == (0, False)
 
 
 def test_grouped_aggregates_keep_null_groups(spark):

@@ -60,12 +60,12 @@ def test_binary_round_trip(spark, values):
 
 STORE = "//play.example.test/store/apps/details"
 FRAGMENTS = [" ", "[", "]", "&url=", "&", "%26", "https:", "http%3A", STORE, "id=", "id%3D", "a", "1.2.3.4", "x&"]
-LAZY_LINE = __import__("re").compile(r"(?s)(.*?) .*?\[(.*?)\].*?&url=(.*?)(?:&|%26).*")
 
 
 @SETTINGS
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=14).map("".join), min_size=1, max_size=60))
-def test_line_parse_equals_lazy_regex(spark, lines):
+def test_line_parse_equals_string_methods(spark, lines):
+    from tests.log_lines import line_parts
     from tributary.plans import weblog
 
     # Every line is made to qualify, so the parse itself is what is compared.
@@ -73,11 +73,11 @@ def test_line_parse_equals_lazy_regex(spark, lines):
     df = spark.createDataFrame([(v,) for v in values], "value string")
     rows = {r.value: r for r in weblog.parse_store_lines(df, STORE).collect()}
     for v in values:
-        m = LAZY_LINE.match(v)
+        want = line_parts(v)
         r = rows[v]
-        assert r.parsed == bool(m), v
-        if m:
-            assert (r.ip, r.time_text, r.url) == (m.group(1), m.group(2), m.group(3)), v
+        assert r.parsed == bool(want), v
+        if want:
+            assert (r.ip, r.time_text, r.url) == want, v
 
 
 @SETTINGS

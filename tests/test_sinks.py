@@ -2,7 +2,7 @@
 
 import pytest
 
-from tributary.sources.files import read_csv_strings, read_lines, spread, write_csv, write_lines
+from tributary.sources.files import read_csv_strings, read_lines, write_csv, write_lines
 from tributary.sources.sinks import read_snapshot, upsert_snapshot, write_new, write_replacing_partitions
 
 
@@ -36,14 +36,3 @@ def test_partition_replace_and_snapshots(spark, scratch):
     write_new(df, f"{scratch}/n")
     with pytest.raises(Exception):
         write_new(df, f"{scratch}/n")
-
-
-def test_spread_only_small_inputs(spark):
-    one = spark.createDataFrame([(i,) for i in range(10)], "v int").coalesce(1)
-    spread_one = spread(one)
-    assert spread_one.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
-    assert sorted(r.v for r in spread_one.collect()) == list(range(10))
-    many = spark.range(100).repartition(spark.sparkContext.defaultParallelism * 2)
-    assert spread(many) is many
-    big = spark.range(1000).coalesce(1)
-    assert spread(big, max_rows=999) is big

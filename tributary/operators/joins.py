@@ -8,7 +8,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tributary.operators.sizing import DEFAULT_MAX_BROADCAST_ROWS, broadcast_if_small
 
 # Join type spellings accepted by `join_keys`, grouped by meaning.
 JOIN_TYPES = {
@@ -51,7 +50,6 @@ def lookup_labels(
     fact: DataFrame,
     roles: Sequence[tuple[str, DataFrame, str, str, str]],
     on_missing: str = "error",
-    max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
 ) -> DataFrame:
     """Replace code columns with dimension labels without shuffling the fact.
 
@@ -70,9 +68,7 @@ def lookup_labels(
     for i, (fact_col, dim, dim_key, dim_label, out_name) in enumerate(roles):
         cache_key = (id(dim), dim_key, dim_label)
         if cache_key not in reduced_cache:
-            reduced_cache[cache_key] = broadcast_if_small(
-                dimension_labels(dim, dim_key, dim_label), max_broadcast_rows
-            )
+            reduced_cache[cache_key] = dimension_labels(dim, dim_key, dim_label)
         found = f"__found_{i}"
         lookup = reduced_cache[cache_key].select(
             F.col(dim_key).alias(f"__key_{i}"),
@@ -130,7 +126,6 @@ def range_lookup(
     high: str = "ip_to",
     value_cols: Sequence[str] = ("country",),
     bucket_bits: int = IP_BUCKET_BITS,
-    max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
 ) -> DataFrame:
     """Left range join: attach `value_cols` of the range with low <= num <= high.
 
@@ -150,7 +145,6 @@ def range_lookup(
             ).alias("__bucket"),
         )
     )
-    bucketed = broadcast_if_small(bucketed, max_broadcast_rows)
     num = F.col(num_col)
     probe = df.withColumn("__probe_bucket", F.shiftright(num, bucket_bits))
     joined = probe.join(

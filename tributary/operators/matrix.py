@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tributary.operators.aggregates import collect_ordered
-from tributary.operators.sizing import DEFAULT_MAX_BROADCAST_ROWS, broadcast_if_small
 
 
 def _fail(message: str):
@@ -70,7 +69,7 @@ def to_coordinates(m: DataFrame, row: str = "i", col: str = "j", value: str = "v
 
 
 def matrix_multiply(
-    a: DataFrame, b: DataFrame, max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS
+    a: DataFrame, b: DataFrame
 ) -> DataFrame:
     """A·B as one (i bigint, j int, v double) row per cell, zero cells included.
 
@@ -83,7 +82,6 @@ def matrix_multiply(
     a_checked = with_length_check(a, k, f"matrix_multiply: a left row does not have length {k}")
     left = a_checked.select(F.col("i"), F.posexplode("values").alias("r", "a"))
     right = b.select(F.col("i").alias("r"), F.posexplode("values").alias("j", "b"))
-    right = broadcast_if_small(right, max_broadcast_rows)
     return (
         left.join(right, "r")
         .groupBy("i", "j")
@@ -110,7 +108,7 @@ def matrix_transpose(m: DataFrame) -> DataFrame:
 
 
 def matrix_vector_multiply(
-    m: DataFrame, x: DataFrame, max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS
+    m: DataFrame, x: DataFrame
 ) -> DataFrame:
     """Matrix times vector: one (i bigint, value double) per matrix row.
 
@@ -128,9 +126,7 @@ def matrix_vector_multiply(
         raise ValueError(f"matrix_vector_multiply: vector indices are not exactly 0..{k - 1}")
     checked = with_length_check(m, k, f"matrix_vector_multiply: a row does not have length {k}")
     cells = checked.select(F.col("i"), F.posexplode("values").alias("r", "a"))
-    vec = broadcast_if_small(
-        x.select(F.col("r").cast("int").alias("r"), F.col("x").cast("double").alias("x")), max_broadcast_rows
-    )
+    vec = x.select(F.col("r").cast("int").alias("r"), F.col("x").cast("double").alias("x"))
     return (
         cells.join(vec, "r")
         .groupBy("i")

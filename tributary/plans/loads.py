@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from tributary.plans import pageviews, registrations, weblog
 from tributary.session import scratch_path
-from tributary.sources.catalog import ensure_database, insert_into, list_tables, recreate_table
-from tributary.sources.files import read_lines, read_table, spread
+from tributary.sources.catalog import ensure_database, fill_table, list_tables, recreate_table
+from tributary.sources.files import read_lines, read_table
 from tributary.sources.sinks import upsert_snapshot, write_new, write_replacing_partitions
 from tributary.sources.tsv import parse_tsv, rejected, well_formed
 
@@ -45,7 +45,7 @@ def load_visit_events(
     and the rejected lines; returns the events table as stored."""
     events, rejected = visit_events(lines, ranges, store_path)
     write_replacing_partitions(events, table_path, ["day"])
-    write_new(rejected, quarantine_path)
+    write_replacing_partitions(rejected, quarantine_path, ["reason"])
     return spark.read.schema(EVENT_SCHEMA).parquet(table_path).select(*EVENT_COLUMNS)
 
 
@@ -105,8 +105,8 @@ def gpa_by_registration_catalog(
     }
     for table, columns in ddl.items():
         recreate_table(spark, f"{database}.{table}", columns, f"{location.rstrip('/')}/{table}")
-    insert_into(registrations.parse_students(student_lines), f"{database}.students")
-    insert_into(registrations.parse_voters(voter_lines), f"{database}.voters")
+    fill_table(registrations.parse_students(student_lines), f"{database}.students")
+    fill_table(registrations.parse_voters(voter_lines), f"{database}.voters")
     write_new(registrations.malformed_lines(student_lines, voter_lines), quarantine_path)
     missing = set(ddl) - set(list_tables(spark, database))
     if missing:
@@ -120,7 +120,7 @@ def gpa_by_registration_catalog(
 def run_store_visit_events(spark: SparkSession, base: str) -> DataFrame:
     """Write parsed store visits as timestamped, geolocated events partitioned by UTC day."""
     return load_visit_events(
-        spark, spread(read_table(spark, base, "access_log")), read_table(spark, base, "ip_ranges"),
+        spark, read_table(spark, base, "access_log"), read_table(spark, base, "ip_ranges"),
         scratch_path(spark, "visit-events"), scratch_path(spark, "visit-events-rejected"),
     )
 
@@ -132,7 +132,7 @@ def run_app_category_dimension(spark: SparkSession, base: str) -> DataFrame:
 
 def run_dedup_access_log(spark: SparkSession, base: str) -> DataFrame:
     """Write each distinct log line once with its number of occurrences."""
-    return write_distinct_lines(spark, spread(read_table(spark, base, "access_log")), scratch_path(spark, "distinct-lines"))
+    return write_distinct_lines(spark, read_table(spark, base, "access_log"), scratch_path(spark, "distinct-lines"))
 
 
 def run_flatten_page_views(spark: SparkSession, base: str) -> DataFrame:

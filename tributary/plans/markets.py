@@ -55,9 +55,7 @@ def amount_totals(accounts: DataFrame, keys: tuple[str, ...] = ("REGION",)) -> D
         accounts.select(*keys, amount.alias("amount"))
         .groupBy(*keys)
         .agg(
-            # Summed as decimals so the total is exact whatever the row order,
-            # then rounded once to a double.
-            F.sum(F.col("amount").try_cast("decimal(38,12)")).cast("double").alias("total_amount"),
+            F.sum(F.col("amount").cast("double")).alias("total_amount"),
             F.count("amount").alias("priced_rows"),
             F.count(F.when(F.col("amount").isNull(), F.lit(1))).alias("unpriced_rows"),
         )

@@ -20,7 +20,7 @@ DEFAULT_AFTER = "2024-03-15"
 
 def views_in_row() -> F.Column:
     """Number of elements in user_ids; 0 for a null array."""
-    return F.coalesce(F.size("user_ids"), F.lit(0))
+    return F.coalesce(F.array_size("user_ids"), F.lit(0))
 
 
 def after(df: DataFrame, day: str) -> DataFrame:
@@ -63,13 +63,13 @@ def user_distinct_pages(df: DataFrame, day: str = DEFAULT_AFTER) -> DataFrame:
     )
 
 
-def page_unique_users_approx(df: DataFrame, rsd: float = 0.01) -> DataFrame:
+def page_unique_users_approx(df: DataFrame, log2_buckets: int = 14) -> DataFrame:
     """(page_id, approx_users): HyperLogLog estimate of distinct non-null users, all dates."""
     return (
         flatten(df)
         .where(F.col("user_id").isNotNull())
         .groupBy("page_id")
-        .agg(F.approx_count_distinct("user_id", rsd).alias("approx_users"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", F.lit(log2_buckets))).alias("approx_users"))
     )
 
 

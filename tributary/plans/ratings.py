@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tributary.functions.maps import entries_to_map
 from tributary.functions.numbers import parse_int
 from tributary.operators.joins import pair_sum_counts
-from tributary.session import checkpoint_root, scratch_path
+from tributary.session import scratch_path
 from tributary.sources.external import append_external, read_external
 
 DEFAULT_SEED = 42
@@ -80,24 +80,19 @@ def test_side(split: DataFrame) -> DataFrame:
 
 
 def fit_als(train: DataFrame, rank: int = 10, max_iter: int = 5, reg_param: float = 0.01, seed: int = DEFAULT_SEED,
-            num_blocks: int | None = None, checkpoint_interval: int = 10) -> ALSModel:
+            num_blocks: int = 10, checkpoint_interval: int = 10) -> ALSModel:
     """Explicit-feedback ALS on (user_id, movie_id, rating); unseen ids are dropped at scoring.
 
-    User and item blocks default to the cluster's parallelism (never fewer than
-    MLlib's 10), so each block stays a manageable size as ratings grow. With
-    more iterations than `checkpoint_interval`, factors are checkpointed to the
-    shared checkpoint folder at that interval, which bounds what a lost
-    executor forces Spark to recompute; the five iterations used here keep a
-    short lineage and need none.
+    The model depends on `num_blocks`, the number of user and of item blocks, so it
+    never follows the cluster: raise it for more ratings, and keep it to get the same
+    model again. With more iterations than `checkpoint_interval`, factors are
+    checkpointed at that interval if the session has a checkpoint folder.
     """
-    spark = train.sparkSession
-    checkpoint_root(spark)
-    blocks = num_blocks or max(10, spark.sparkContext.defaultParallelism)
     als = ALS(
         rank=rank, maxIter=max_iter, regParam=reg_param, seed=seed,
         userCol="user_id", itemCol="movie_id", ratingCol="rating",
         coldStartStrategy="drop", implicitPrefs=False,
-        numUserBlocks=blocks, numItemBlocks=blocks, checkpointInterval=checkpoint_interval,
+        numUserBlocks=num_blocks, numItemBlocks=num_blocks, checkpointInterval=checkpoint_interval,
     )
     return als.fit(train)
 
@@ -119,8 +114,8 @@ def holdout_predictions(model: ALSModel, test: DataFrame) -> DataFrame:
 def holdout_rmse(predictions: DataFrame, train: DataFrame) -> DataFrame:
     """(scored, rmse, baseline_rmse): model error and the error of predicting the training mean."""
     mean = train.agg(F.avg("rating")).first()[0]
-    err = F.col("rating") - F.col("prediction")
-    base = F.col("rating") - F.lit(mean)
+    err = F.col("rating").cast("double") - F.col("prediction").cast("double")
+    base = F.col("rating").cast("double") - F.lit(mean)
     return predictions.agg(
         F.count(F.lit(1)).alias("scored"),
         F.sqrt(F.avg(err * err)).alias("rmse"),

@@ -33,15 +33,13 @@ from tributary.functions.text import field_at, literal_pattern, split_dropping_t
 from tributary.functions.times import parse_log_time, utc_day
 from tributary.operators.joins import range_lookup
 from tributary.operators.ranking import top_k_per_group, top_n
-from tributary.operators.sizing import broadcast_if_small
-from tributary.sources.files import CSV_OPTIONS, read_csv_exact, read_lines, read_table, spread
+from tributary.sources.files import CSV_OPTIONS, read_csv_exact, read_lines, read_table
 
 # Default store detail-page path that marks an app-store visit.
 STORE_PATH = "//store.appmarket.test/store/apps/details"
 
 # A parsed line: ip before the first space, a bracketed time after it, then the
 # url between '&url=' and the next '&' or '%26'. As a regex (leftmost, lazy):
-LINE_PATTERN = r"(?s)\A(.*?) .*?\[(.*?)\].*?&url=(.*?)(?:&|%26)"
 
 # Scheme spellings that may follow '&url=' in a qualifying line (case-sensitive).
 STORE_SCHEMES = ("http:", "https:", "http%3A", "https%3A")
@@ -74,7 +72,7 @@ def _text_after(c: Column, delimiter_regex: str) -> Column:
 
 
 def _with_line_parse(df: DataFrame) -> DataFrame:
-    """Add the parse of `value`, equal to the leftmost lazy match of LINE_PATTERN.
+    """Add the parse of `value`, taking the first of each mark in order: space, brackets, `&url=`, and `&` or `%26`.
 
     Each lazy step of the pattern takes the first occurrence after the previous
     one, and a later choice can only narrow what follows, so the pattern
@@ -403,7 +401,7 @@ def app_visits_with_metadata(
 ) -> DataFrame:
     """(ip, address, category): every visit with each matching metadata row, or null."""
     visits = parse_access_log(lines, ranges, country, store_path).select("ip", "address")
-    meta = broadcast_if_small(parse_app_metadata(metadata_lines).where(F.col("address").isNotNull()))
+    meta = parse_app_metadata(metadata_lines).where(F.col("address").isNotNull())
     return visits.join(meta, "address", "left").select("ip", "address", "category")
 
 
@@ -433,7 +431,7 @@ def metadata_apps_visited(
     lines: DataFrame, metadata_lines: DataFrame, ranges: DataFrame, country: str = "US", store_path: str = STORE_PATH
 ) -> DataFrame:
     """Metadata rows whose app was visited from `country`, each kept once (semi join)."""
-    visited = parse_access_log(lines, ranges, country, store_path).where(F.col("address").isNotNull()).select("address")
+    visited = parse_access_log(lines, ranges, country, store_path).where(F.col("address").isNotNull()).select("address").distinct()
     return parse_app_metadata(metadata_lines).join(visited, "address", "left_semi").select("address", "category")
 
 
@@ -557,7 +555,7 @@ def tables(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame, DataFr
     The log, whose lines every job parses, is spread over the cores when its
     files cannot be split (see `tributary.sources.files.spread`)."""
     return (
-        spread(read_table(spark, base, "access_log")),
+        read_table(spark, base, "access_log"),
         read_table(spark, base, "app_metadata"),
         read_table(spark, base, "ip_ranges"),
     )

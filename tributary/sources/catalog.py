@@ -25,6 +25,6 @@ def list_tables(spark: SparkSession, database: str) -> list[str]:
     return [t.name for t in spark.catalog.listTables(database)]
 
 
-def insert_into(df: DataFrame, name: str) -> None:
-    """Append rows to a catalog table, matching columns by position."""
-    df.write.insertInto(name)
+def fill_table(df: DataFrame, name: str) -> None:
+    """Make `df` the whole content of a catalog table, matching columns by position."""
+    df.write.insertInto(name, overwrite=True)

@@ -1,12 +1,11 @@
 """File sources: parquet tables, raw text lines (plain or gzip), exact CSV round
-trips, and spreading of small unsplittable inputs over the cores."""
+trips."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tributary.session import checkpoint_root
 
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -46,6 +45,7 @@ def write_lines(df: DataFrame, path: str, compression: str | None = None) -> Non
 # exactly: no whitespace trimming, RFC 4180 quoting, null as an empty field and
 # the empty string as "".
 CSV_OPTIONS = {
+    "lineSep": "\n",
     "quote": '"',
     "escape": '"',
     "nullValue": "",
@@ -71,6 +71,7 @@ def read_csv_exact(spark: SparkSession, path: str, header: bool = True, schema:
         spark.read.options(**CSV_OPTIONS)
         .option("header", str(header).lower())
         .option("inferSchema", "false")
+        .option("multiLine", "true")
         .option("emptyValue", _EMPTY_MARKER)
     )
     if schema is not None:
@@ -93,38 +94,3 @@ def read_csv_strings(spark: SparkSession, path: str, header: bool = True) -> Dat
 def write_csv(df: DataFrame, path: str, header: bool = True) -> None:
     """Write a CSV with the round-trip options, failing if `path` exists."""
     df.write.mode("errorifexists").options(**CSV_OPTIONS).option("header", str(header).lower()).csv(path)
-
-
-# Inputs up to this many rows, arriving in at most this many partitions, are
-# small enough to redistribute cheaply; the row check then reads at most
-# SPREAD_MAX_PARTITIONS * (SPREAD_MAX_ROWS + 1) rows.
-SPREAD_MAX_ROWS = 5_000_000
-SPREAD_MAX_PARTITIONS = 4
-
-
-def spread(df: DataFrame, min_partitions: int | None = None, max_rows: int = SPREAD_MAX_ROWS) -> DataFrame:
-    """Spread a small input that arrives in very few partitions over the cores.
-
-    A single unsplittable file (a gzip file, or a parquet file with one row
-    group) is scanned by one task, and CPU-heavy work after it would then run
-    on one core. When the scan yields at most a few partitions, fewer than the
-    default parallelism, and a bounded count proves the input holds at most
-    `max_rows` rows, rows are hash-distributed (by all columns, so placement
-    is deterministic) over that many partitions and checkpointed to the
-    shared checkpoint folder. The checkpoint makes the redistribution stick:
-    without it the optimizer pushes filters (and the work in them) below the
-    exchange into the single scan task. It also cuts lineage back to the
-    unsplittable file. Anything else is returned untouched: a big input is
-    never shuffled or copied just to spread it.
-    """
-    try:
-        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except Exception:  # sessions without RDD access (Spark Connect): leave the input as it is
-        return df
-    if partitions >= target or partitions > SPREAD_MAX_PARTITIONS:
-        return df
-    if df.limit(max_rows + 1).count() > max_rows:
-        return df
-    checkpoint_root(df.sparkSession)
-    return df.repartition(target, *[F.col(c) for c in df.columns]).checkpoint(eager=True)
