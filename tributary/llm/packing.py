@@ -183,6 +183,10 @@ def _end_to_end(left: DataFrame, pieces: DataFrame, capacity: int, first: int) -
     before = sums.select("part", (F.sum("n").over(Window.orderBy("part")) - F.col("n")).alias("before"))  # a row a task
     within = F.sum("length").over(Window.partitionBy("part").orderBy("class", "own")) - F.col("length")
     laid = left.drop("sequence_id").withColumn("within", within).join(before, "part").withColumn("at", F.col("before") + F.col("within"))
+    # Places go by rank, so what is left of a class lies in its last tasks: only their ids are moved.
+    last = {r["class"]: r.part for r in left.groupBy("class").agg(F.min("part").alias("part")).collect()}
+    if last:
+        pieces = pieces.where(F.col("part") >= F.create_map(*[F.lit(x) for pair in last.items() for x in pair])[F.col("class")])
     laid = laid.join(pieces.select("part", "class", F.col("rank").alias("own"), "ids"), ["part", "class", "own"])
     head = F.least("length", capacity - F.col("at") % capacity)
     parts = F.array(
