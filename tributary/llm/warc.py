@@ -26,8 +26,11 @@ from tributary.llm.common import table, text_slices
 from tributary.session import scratch_path
 
 MIN_REVISIT = 100
-#: Records in one archive, at most; the reader holds one archive at a time.
-ARCHIVE_RECORDS = 30_000
+#: Runs of captures in one archive, at most. A run has some 2 MiB of payload (or one longer payload), so an
+#: archive's size is bounded; the reader holds one archive at a time.
+ARCHIVE_RUNS = 64
+#: Packed bytes handed to the unpacker at once.
+UNPACK_BYTES = 16 << 10
 DATE = "2024-01-01T00:00:00Z"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
@@ -65,8 +68,9 @@ def capture_records(page_id: int | None, url: str | None, payload: bytes, digest
 def write_archives(pages: DataFrame, path: str) -> None:
     """Write pages (page_id, url, html) to archives in the new folder `path`.
 
-    Spark's text writer commits the files, so lost tasks leave nothing behind. It ends each value with a
-    separator; a gzip member ends with a zero byte (its length's highest), which serves as that separator.
+    Spark's text writer commits the files, so lost tasks leave nothing behind. It ends each value, a run of
+    captures, with a separator; a gzip member ends with a zero byte (its length's highest), which serves as
+    that separator.
     """
     rows = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"))
     rows = rows.withColumn("digest", F.sha2("html", 256))
@@ -78,27 +82,26 @@ def write_archives(pages: DataFrame, path: str) -> None:
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, made = TaskContext.get().partitionId(), 0
         for batch in text_slices(batches, "html"):
-            out = []
+            run = []
             for row in batch.to_pylist():
-                found = capture_records(row["page_id"], row["url"], row["html"].encode(), row["digest"], row["refers_to"], f"{path}/{part}/{made}")
+                run += capture_records(row["page_id"], row["url"], row["html"].encode(), row["digest"], row["refers_to"], f"{path}/{part}/{made}")
                 made += 1
-                for member in found:
-                    if member[-1]:  # from 16 MiB on; an empty member then ends with zero
-                        member += zlib.compress(b"", wbits=31)
-                    out.append(member[:-1])
-            yield pa.RecordBatch.from_arrays([pa.array(out, pa.binary())], names=["value"])
+            yield pa.RecordBatch.from_arrays([pa.array([b"".join(run)[:-1]], pa.binary())], names=["value"])
 
     members = rows.mapInArrow(records, "value binary").select(F.col("value").cast("string"))
-    members.write.option("lineSep", "\0").option("maxRecordsPerFile", ARCHIVE_RECORDS).text(path)
+    members.write.option("lineSep", "\0").option("maxRecordsPerFile", ARCHIVE_RUNS).text(path)
 
 
 def parse_records(archive: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
     """Header fields, by lower-case name, and block of each record of an archive."""
-    left = memoryview(archive)
-    while len(left):
-        unpacker = zlib.decompressobj(wbits=31)
-        record = unpacker.decompress(left)
-        left = left[len(left) - len(unpacker.unused_data) :]
+    packed, at = memoryview(archive), 0
+    while at < len(packed):
+        unpacker, parts = zlib.decompressobj(wbits=31), []
+        while not unpacker.eof and at < len(packed):
+            piece = packed[at : at + UNPACK_BYTES]
+            parts.append(unpacker.decompress(piece))
+            at += len(piece) - len(unpacker.unused_data)
+        record = b"".join(parts)
         if record:
             head, _, rest = record.partition(b"\r\n\r\n")
             fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:] if ": " in line)
@@ -136,14 +139,22 @@ def read_records(spark: SparkSession, path: str, with_payload: bool = True) -> D
 
 
 def assemble_captures(records: DataFrame) -> DataFrame:
-    """One row a capture: its response or revisit, its request and its metadata, each nested."""
+    """One row a capture: its response or revisit, its request and its metadata, each nested.
+
+    Of several requests (or metadata records) of one capture, that with the smallest record id is taken.
+    Records that belong to no response or revisit are left out.
+    """
+    answers = F.col("type").isin("response", "revisit")
     whole = F.struct(*[F.col(c) for c in records.columns if c != "concurrent_to"])
-    first = records.where("type in ('response', 'revisit')").select("record_id", whole.alias("response"))
-    request, about = (
-        records.where(F.col("type") == kind).select(F.col("concurrent_to").alias("record_id"), F.struct("record_id", "uri", "date", "fields").alias(kind))
-        for kind in ("request", "metadata")
+    side = F.struct("record_id", "uri", "date", "fields")
+    return (
+        records.withColumn("capture", F.when(answers, F.col("record_id")).otherwise(F.col("concurrent_to"))).where("capture is not null")
+        .groupBy("capture").agg(
+            F.min_by(whole, F.when(answers, F.col("record_id"))).alias("response"),
+            *[F.min_by(side, F.when(F.col("type") == kind, F.col("record_id"))).alias(kind) for kind in ("request", "metadata")],
+        )
+        .where("response is not null").select("response", "request", "metadata")
     )
-    return first.join(request, "record_id", "left").join(about, "record_id", "left").select("response", "request", "metadata")
 
 
 def archived_pages(pages: DataFrame) -> DataFrame:
