@@ -14,6 +14,7 @@ import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,32 +29,34 @@ MAX_GRAM = 4
 TRAINING_ROWS = 20_000
 #: Most frequent (language, word) pairs that the model keeps; other words are scored by their n-grams.
 MODEL_WORDS = 100_000
-#: Tokens whose scores a task remembers before it starts afresh.
+#: Words whose scores a task remembers before it starts afresh.
 REMEMBERED = 300_000
 LETTERS = re.compile(r"[^\W\d_]+")
 
 
 @dataclass
 class LanguageModel:
-    """Log probabilities by language; rows follow `words` and `grams`."""
+    """Log frequencies by language, each less its row's highest, so that no single word outweighs many.
+
+    `words` and `grams` give the rows of `scores`.
+    """
 
     languages: list[str]
     words: dict[str, int]
-    word_scores: np.ndarray
     grams: dict[str, int]
-    gram_scores: np.ndarray
+    scores: np.ndarray
 
-    def word_score(self, word: str) -> np.ndarray | None:
-        """Log frequency per language, centred so that no single word outweighs many; None if nothing is known."""
+    def evidence(self, word: str) -> list[int]:
+        """Rows of `scores` whose mean is the word's score: its own, or those of its longest known n-grams, if any."""
         at = self.words.get(word)
         if at is not None:
-            return self.word_scores[at]
+            return [at]
         padded = f"^{word}$"
         for n in range(MAX_GRAM, 0, -1):
-            known = [self.grams[g] for g in (padded[i : i + n] for i in range(len(padded) - n + 1)) if g in self.grams]
+            known = [at for i in range(len(padded) - n + 1) if (at := self.grams.get(padded[i : i + n])) is not None]
             if known:
-                return self.gram_scores[known].mean(axis=0)
-        return None
+                return known
+        return []
 
 
 def _log_shares(counts: dict[str, Counter], languages: list[str]) -> tuple[dict[str, int], np.ndarray]:
@@ -84,13 +87,16 @@ def train_language_model(
         padded = f"^{word}$"
         grams[language].update([padded[i : i + n] for n in range(1, MAX_GRAM + 1) for i in range(len(padded) - n + 1)])
     if not found:
-        return LanguageModel([], {}, np.zeros((0, 0)), {}, np.zeros((0, 0)))
+        return LanguageModel([], {}, {}, np.zeros((0, 0), np.float32))
     languages = sorted(words)
-    return LanguageModel(languages, *_log_shares(words, languages), *_log_shares(grams, languages))
+    word_rows, word_scores = _log_shares(words, languages)
+    gram_rows, gram_scores = _log_shares(grams, languages)
+    gram_rows = {gram: at + len(word_rows) for gram, at in gram_rows.items()}
+    return LanguageModel(languages, word_rows, gram_rows, np.concatenate([word_scores, gram_scores]))
 
 
 class _Scorer:
-    """Sums of word scores; remembers each distinct token's score, up to a bound."""
+    """Sums of word scores; remembers each distinct word's score, up to a bound."""
 
     def __init__(self, model: LanguageModel):
         self.model = model
@@ -98,29 +104,30 @@ class _Scorer:
 
     def forget(self) -> None:
         self.rows: dict[str, int] = {}
-        self.scores = np.zeros((1024, len(self.model.languages) + 1), dtype=np.float32)
-
-    def learn(self, token: str) -> None:
-        at = len(self.rows)
-        if at == len(self.scores):
-            self.scores = np.concatenate([self.scores, np.zeros_like(self.scores)])
-        self.rows[token] = at
-        for word in LETTERS.findall(token):
-            self.scores[at, -1] = 1
-            score = self.model.word_score(word)
-            if score is not None:
-                self.scores[at, :-1] += score
+        self.scores = np.zeros((1024, len(self.model.languages)), dtype=np.float32)
+
+    def learn(self, words: set[str]) -> None:
+        """Score new words, all in one go: a numpy call costs far more than a row."""
+        start, end = len(self.rows), len(self.rows) + len(words)
+        self.rows.update(zip(words, range(start, end)))
+        if end > len(self.scores):
+            self.scores = np.concatenate([self.scores, np.zeros((end, self.scores.shape[1]), np.float32)])
+        evidence = [self.model.evidence(word) for word in words]
+        sizes = np.fromiter(map(len, evidence), np.int64, len(words))
+        owners = np.repeat(np.arange(len(words)), sizes)
+        found = self.model.scores[np.fromiter(chain.from_iterable(evidence), np.int64, len(owners))]
+        for i, column in enumerate(found.T):
+            self.scores[start:end, i] = np.bincount(owners, column, len(words)) / np.maximum(sizes, 1)
 
     def predict(self, text: str | None) -> tuple[str, float]:
-        tokens = text.lower().split() if text else []
+        words = LETTERS.findall(text.lower()) if text else []
+        if not self.model.languages or not words:
+            return UNDETERMINED, 0.0
         if len(self.rows) > REMEMBERED:
             self.forget()
-        for token in set(tokens).difference(self.rows):
-            self.learn(token)
-        sums = self.scores[np.fromiter(map(self.rows.__getitem__, tokens), np.int64, len(tokens))].sum(axis=0, dtype=np.float64)
-        if not self.model.languages or not sums[-1]:
-            return UNDETERMINED, 0.0
-        sums = sums[:-1]
+        if new := set(words).difference(self.rows):
+            self.learn(new)
+        sums = self.scores[np.fromiter(map(self.rows.__getitem__, words), np.int64, len(words))].sum(axis=0, dtype=np.float64)
         best = int(sums.argmax())
         return self.model.languages[best], float(1 / np.exp(sums - sums[best]).sum())
 
