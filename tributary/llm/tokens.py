@@ -35,18 +35,24 @@ def byte_letters() -> dict[int, str]:
 class _Chunks(dict):
     """Ids of the chunks met so far; a new one is cut into pieces, and each new piece is merged."""
 
-    def __init__(self, tokenizer: Tokenizer, pattern: regex.Pattern):
+    def __init__(self, tokenizer: Tokenizer, pattern: regex.Pattern, only_lowers: bool):
         self.normalize = tokenizer.normalizer.normalize_str if tokenizer.normalizer else None
         self.merge = tokenizer.model.tokenize
         self.pattern = pattern
         self.letters = byte_letters()
+        self.only_lowers = only_lowers
 
     def __missing__(self, chunk: str) -> bytes:
         if not chunk:
             return b""
         if chunk[-1:].isspace():  # the white space goes on in the next chunk
             raise _OpenEnded
-        text = self.normalize(chunk) if self.normalize else chunk
+        if self.only_lowers and chunk.isascii():
+            text = chunk.lower()
+            if text != chunk:
+                return self.setdefault(chunk, self[text])
+        else:
+            text = self.normalize(chunk) if self.normalize else chunk
         pieces = self.pattern.findall(text)
         if pieces == [chunk]:
             found = self._merged(chunk)
@@ -56,7 +62,8 @@ class _Chunks(dict):
         return found
 
     def _merged(self, piece: str) -> bytes:
-        letters = piece.encode().decode("latin-1").translate(self.letters)
+        plain = piece.isascii() and piece.isalnum()  # these bytes are written as themselves
+        letters = piece if plain else piece.encode().decode("latin-1").translate(self.letters)
         return array("I", map(TOKEN_ID, self.merge(letters))).tobytes()
 
 
@@ -73,8 +80,16 @@ class TextEncoder:
             made = json.load(f)
         self.special = [x["content"] for x in made.get("added_tokens") or []]
         pattern = self._pattern(made.get("pre_tokenizer") or {})
-        self.chunks = _Chunks(self.tokenizer, pattern) if pattern else None
         self.drops_space = pattern is not None and not pattern.search(" \n")
+        only_lowers = self.drops_space and self._only_lowers(made.get("normalizer") or {})
+        self.chunks = _Chunks(self.tokenizer, pattern, only_lowers) if pattern else None
+
+    @staticmethod
+    def _only_lowers(normalizer: dict) -> bool:
+        """Whether ASCII text without white space only changes to lower case."""
+        steps = normalizer.get("normalizers", [normalizer])
+        kinds = {x.get("type") for x in steps if not (x.get("type") == "Replace" and x["pattern"] == {"Regex": r"\s+"} and x["content"] == " ")}
+        return "Lowercase" in kinds and kinds <= {"Lowercase", "NFC", "NFD", "NFKC", "NFKD"}
 
     @staticmethod
     def _pattern(pre: dict) -> regex.Pattern | None:
