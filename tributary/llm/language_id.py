@@ -11,7 +11,7 @@ learned nothing. Ties go to the language first in alphabetical order. Repeated r
 from __future__ import annotations
 
 import re
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import chain
@@ -21,13 +21,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tributary.llm.common import remainder, table, text_slices
+from tributary.llm.common import remainder, stored, table, text_slices
 
 UNDETERMINED = "und"
 MAX_GRAM = 4
-#: Labelled documents that the model learns from, about: a classifier needs no more, however many there are.
+#: Labelled documents of each language that the model learns from, about: a classifier needs no more, however many there are.
 TRAINING_ROWS = 20_000
-#: Most frequent (language, word) pairs that the model keeps; other words are scored by their n-grams.
+#: Most frequent words of each language that the model keeps; other words are scored by their n-grams, which come from all words.
 MODEL_WORDS = 100_000
 #: Words whose scores a task remembers before it starts afresh.
 REMEMBERED = 300_000
@@ -71,24 +71,30 @@ def train_language_model(
     labelled: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc_id",
     max_rows: int = TRAINING_ROWS, max_words: int = MODEL_WORDS,
 ) -> LanguageModel:
-    """Learn from rows that have a text and a language; beyond `max_rows`, from an even share chosen by a hash of the key."""
+    """Learn from rows that have a text and a language; beyond `max_rows` of a language, from an even share of it chosen by a hash of the key."""
     usable = labelled.select(F.col(key).alias("k"), F.col(text).alias("t"), F.col(lang).alias("l")).where("t is not null and l is not null")
-    rows = usable.count()
-    if rows > max_rows:
-        usable = usable.where(F.pmod(F.xxhash64("k"), F.lit(1_000_000)) < int(1_000_000 * max_rows / rows))
-    found = (
-        usable.select("l", F.explode(F.split(F.lower("t"), r"[^\p{L}]+")).alias("w")).where("w != ''")
-        .groupBy("l", "w").count().orderBy(F.desc("count"), "l", "w").limit(max_words).collect()
+    rows = {r.l: r["count"] for r in usable.groupBy("l").count().collect()}
+    if large := {language: n for language, n in rows.items() if n > max_rows}:
+        share = F.lit(1_000_000)
+        for language, n in large.items():
+            share = F.when(F.col("l") == language, int(1_000_000 * max_rows / n) or 1).otherwise(share)
+        usable = usable.where(F.pmod(F.xxhash64("k"), F.lit(1_000_000)) < share)
+    counted = stored(
+        usable.select("l", F.explode(F.split(F.lower("t"), r"[^\p{L}]+")).alias("w")).where("w != ''").groupBy("l", "w").count(), "language-words"
     )
-    words: dict[str, Counter] = defaultdict(Counter)
-    grams: dict[str, Counter] = defaultdict(Counter)
-    for language, word, count in found:
-        words[language][word] = count
-        padded = f"^{word}$"
-        grams[language].update([padded[i : i + n] for n in range(1, MAX_GRAM + 1) for i in range(len(padded) - n + 1)])
-    if not found:
+    languages = sorted(r.l for r in counted.select("l").distinct().collect())
+    if not languages:
         return LanguageModel([], {}, {}, np.zeros((0, 0), np.float32))
-    languages = sorted(words)
+    words: dict[str, Counter] = {language: Counter() for language in languages}
+    grams: dict[str, Counter] = {language: Counter() for language in languages}
+    pieces = F.expr(f"""flatten(transform(sequence(1, {MAX_GRAM}), n ->
+        transform(filter(sequence(1, length(w) + 2), i -> i + n <= length(w) + 3), i -> substring(concat('^', w, '$'), i, n))))""")
+    for language in languages:
+        own = counted.where(F.col("l") == language)
+        words[language].update({r.w: r["count"] for r in own.orderBy(F.desc("count"), "w").limit(max_words).collect()})
+    found = counted.select("l", "count", F.explode(pieces).alias("gram")).groupBy("l", "gram").agg(F.sum("count").alias("n")).toArrow()
+    for language, gram, n in zip(*(found.column(c).to_pylist() for c in ("l", "gram", "n"))):
+        grams[language][gram] = n
     word_rows, word_scores = _log_shares(words, languages)
     gram_rows, gram_scores = _log_shares(grams, languages)
     gram_rows = {gram: at + len(word_rows) for gram, at in gram_rows.items()}
