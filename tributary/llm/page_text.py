@@ -3,7 +3,7 @@
 Parser events are turned into lines, one a block element, with the number of tags in each. The ratios of
 text to tags are smoothed with a Gaussian and cut by a threshold into content and the rest. A region is an
 `article` or `main` element, or the page outside them: a region with content is kept whole, so its short
-lines stay; outside articles the lines themselves are chosen. Menus, headers, footers, sidebars, notices,
+lines stay; outside articles it is all lines from the first to the last with content. Menus, headers, footers, sidebars, notices,
 adverts, forms, comments, scripts and styles are known by their elements or names and never count.
 
 Null or empty html gives an empty text. Character references are decoded, white space in a block becomes
@@ -38,6 +38,8 @@ NAMES = re.compile(
 )
 #: Standard deviation of the smoothing, in lines, and the share of the mean smoothed ratio that makes content.
 SPREAD, THRESHOLD = 1.0, 0.5
+#: Ratio from which a line counts as a full paragraph: longer ones don't raise the threshold for the others.
+PARAGRAPH = 200
 
 
 class _Lines(HTMLParser):
@@ -99,7 +101,7 @@ def content_lines(ratios: np.ndarray) -> np.ndarray:
     """Which lines are content: their smoothed text-to-tag ratio is above the threshold."""
     reach = np.arange(-3, 4)
     kernel = np.exp(-(reach**2) / (2 * SPREAD**2))
-    padded = np.pad(ratios, 3)
+    padded = np.pad(np.minimum(ratios, PARAGRAPH), 3)
     smooth = np.convolve(padded, kernel / kernel.sum(), "valid")
     return smooth >= THRESHOLD * smooth.mean()
 
@@ -117,7 +119,8 @@ def main_text(html: str | None) -> str:
     content = content_lines(np.array([len(t) / max(n, 1) for t, n in zip(texts, tags)]))
     regions = np.array(regions)
     chosen = np.unique(regions[content & (regions > 0)])
-    kept = np.isin(regions, chosen) if len(chosen) else content
+    first, last = np.flatnonzero(content)[[0, -1]]
+    kept = np.isin(regions, chosen) if len(chosen) else (np.arange(len(texts)) >= first) & (np.arange(len(texts)) <= last)
     return "\n".join(t for t, k in zip(texts, kept) if k)
 
 
