@@ -84,7 +84,9 @@ class BlockIndex:
         least = ends.min(axis=1)  # what a dimension gives at least
         low, high = self.sorted[:, self.cuts[:-1]] * query[:, None], self.sorted[:, self.cuts[1:] - 1] * query[:, None]
         impact = np.maximum(low, high) - least[:, None]
-        turns = np.argsort(-impact, axis=None)
+        steps = np.arange(len(self.cuts) - 1)
+        walk = np.where(query[:, None] > 0, steps[::-1], steps)  # equal segments of a dimension are taken from its far end, too
+        turns = np.lexsort((walk.ravel(), -impact.ravel()))
         left = impact.max(axis=1)  # the most that a dimension can still give
         sums = np.zeros(len(self.ids), np.int64)
         others = possible = self.ids != own
