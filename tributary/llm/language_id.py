@@ -5,19 +5,19 @@ scored by its longest known character n-grams, from `MAX_GRAM` letters down to o
 language is the one with the highest sum; its score is the softmax of the sums (0 to 1).
 
 A null text, or one without letters, is `und` with score 0, and so is every text if the model has
-learned nothing. Ties go to the language first in alphabetical order. Repeated rows are predicted alike.
+learned nothing, as from an empty table. Ties go to the language first in alphabetical order. Repeated rows are predicted alike.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,49 +27,87 @@ UNDETERMINED = "und"
 MAX_GRAM = 4
 #: Labelled documents of each language that the model learns from, about: a classifier needs no more, however many there are.
 TRAINING_ROWS = 20_000
-#: Most frequent words of each language that the model keeps; other words are scored by their n-grams, which come from all words.
-MODEL_WORDS = 100_000
+#: A word or n-gram that a language's training documents hold less often is noise, and is not learned from it.
+MIN_COUNT = 2
 #: Words whose scores a task remembers before it starts afresh.
 REMEMBERED = 300_000
-LETTERS = re.compile(r"[^\W\d_]+")
+#: Word characters but digits and underscores: letters, and a few other number signs such as fractions.
+WORDS = re.compile(r"[^\W\d_]+")
+
+
+def letter_runs(text: str) -> list[str]:
+    words = WORDS.findall(text)
+    if "".join(words).isalpha():
+        return words
+    return "".join(c if c.isalpha() else " " for c in text).split()
+
+
+def _hashes(items: Iterator[str], count: int) -> np.ndarray:
+    """Spark's `xxhash64` of each text."""
+    digest = xxhash.xxh64_intdigest
+    return np.fromiter((digest(item.encode("utf-8", "surrogatepass"), 42) for item in items), np.uint64, count).view(np.int64)
 
 
 @dataclass
-class LanguageModel:
-    """Log frequencies by language, each less its row's highest, so that no single word outweighs many.
+class Scores:
+    """Log frequencies of items by language, each less the item's highest, so that no single one outweighs many.
 
-    `words` and `grams` give the rows of `scores`.
+    `keys` holds the items' hashes in ascending order, `values` a row for each.
     """
 
-    languages: list[str]
-    words: dict[str, int]
-    grams: dict[str, int]
-    scores: np.ndarray
-
-    def evidence(self, word: str) -> list[int]:
-        """Rows of `scores` whose mean is the word's score: its own, or those of its longest known n-grams, if any."""
-        at = self.words.get(word)
-        if at is not None:
-            return [at]
-        padded = f"^{word}$"
-        for n in range(MAX_GRAM, 0, -1):
-            known = [at for i in range(len(padded) - n + 1) if (at := self.grams.get(padded[i : i + n])) is not None]
-            if known:
-                return known
-        return []
+    keys: np.ndarray
+    values: np.ndarray
+
+    @classmethod
+    def learn(cls, counts: DataFrame, languages: list[str]) -> Scores:
+        """From the counts `n` of each item's hash `key` in each language `l`: 16 bytes a row reach the driver."""
+        place = F.create_map(*chain.from_iterable((F.lit(x), F.lit(i)) for i, x in enumerate(languages)))
+        found = counts.select("key", place[F.col("l")].alias("l"), F.col("n").cast("float")).toArrow()
+        keys, row = np.unique(found.column("key").to_numpy(), return_inverse=True)
+        values = np.zeros((len(keys), len(languages)), dtype=np.float32)
+        values[row, found.column("l").to_numpy()] = found.column("n").to_numpy()
+        del found, row
+        totals = values.sum(axis=0, dtype=np.float64) + 0.5 * len(keys)
+        values += 0.5
+        np.log(values, out=values)
+        values -= np.log(totals).astype(np.float32)
+        return cls(keys, values - values.max(axis=1, keepdims=True)) if len(keys) else cls(keys, values)
+
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each hash whether it is known, and the row of `values` if so."""
+        if not len(self.keys):
+            return np.zeros(len(hashes), dtype=bool), np.zeros(len(hashes), dtype=np.int64)
+        at = np.minimum(np.searchsorted(self.keys, hashes), len(self.keys) - 1)
+        return self.keys[at] == hashes, at
 
 
-def _log_shares(counts: dict[str, Counter], languages: list[str]) -> tuple[dict[str, int], np.ndarray]:
-    """Row of each item, and its log share in each language less its highest one."""
-    items = sorted(set().union(*counts.values()))
-    found = np.array([[counts[x][item] for x in languages] for item in items], dtype=np.float64)
-    shares = np.log((found + 0.5) / (found.sum(axis=0) + 0.5 * len(items)))
-    return {item: i for i, item in enumerate(items)}, (shares - shares.max(axis=1, keepdims=True)).astype(np.float32)
+@dataclass
+class LanguageModel:
+    languages: list[str]
+    words: Scores
+    grams: Scores
+
+    def score(self, words: list[str]) -> np.ndarray:
+        """One row per word: its own scores, or else the mean of its longest known n-grams, or zeros without any."""
+        scores = np.zeros((len(words), len(self.languages)), dtype=np.float32)
+        known, at = self.words.find(_hashes(words, len(words)))
+        scores[known] = self.words.values[at[known]]
+        open_words = np.flatnonzero(~known)
+        for n in range(MAX_GRAM, 0, -1):
+            padded = [f"^{words[i]}$" for i in open_words]
+            sizes = np.array([max(len(word) - n + 1, 0) for word in padded], dtype=np.int64)
+            pieces = (word[i : i + n] for word in padded for i in range(len(word) - n + 1))
+            known, at = self.grams.find(_hashes(pieces, sizes.sum()))
+            owners = np.repeat(np.arange(len(padded)), sizes)[known]
+            found = np.bincount(owners, minlength=len(padded))
+            for language, column in enumerate(self.grams.values[at[known]].T):
+                scores[open_words, language] = np.bincount(owners, column, len(padded)) / np.maximum(found, 1)
+            open_words = open_words[found == 0]
+        return scores
 
 
 def train_language_model(
-    labelled: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc_id",
-    max_rows: int = TRAINING_ROWS, max_words: int = MODEL_WORDS,
+    labelled: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc_id", max_rows: int = TRAINING_ROWS, min_count: int = MIN_COUNT,
 ) -> LanguageModel:
     """Learn from rows that have a text and a language; beyond `max_rows` of a language, from an even share of it chosen by a hash of the key."""
     usable = labelled.select(F.col(key).alias("k"), F.col(text).alias("t"), F.col(lang).alias("l")).where("t is not null and l is not null")
@@ -80,25 +118,18 @@ def train_language_model(
             share = F.when(F.col("l") == language, int(1_000_000 * max_rows / n) or 1).otherwise(share)
         usable = usable.where(F.pmod(F.xxhash64("k"), F.lit(1_000_000)) < share)
     counted = stored(
-        usable.select("l", F.explode(F.split(F.lower("t"), r"[^\p{L}]+")).alias("w")).where("w != ''").groupBy("l", "w").count(), "language-words"
+        usable.select("l", F.explode(F.split(F.lower("t"), r"[^\p{L}]+")).alias("w")).where("w != ''").groupBy("l", "w").agg(F.count(F.lit(1)).alias("n")),
+        "language-words",
     )
     languages = sorted(r.l for r in counted.select("l").distinct().collect())
-    if not languages:
-        return LanguageModel([], {}, {}, np.zeros((0, 0), np.float32))
-    words: dict[str, Counter] = {language: Counter() for language in languages}
-    grams: dict[str, Counter] = {language: Counter() for language in languages}
     pieces = F.expr(f"""flatten(transform(sequence(1, {MAX_GRAM}), n ->
         transform(filter(sequence(1, length(w) + 2), i -> i + n <= length(w) + 3), i -> substring(concat('^', w, '$'), i, n))))""")
-    for language in languages:
-        own = counted.where(F.col("l") == language)
-        words[language].update({r.w: r["count"] for r in own.orderBy(F.desc("count"), "w").limit(max_words).collect()})
-    found = counted.select("l", "count", F.explode(pieces).alias("gram")).groupBy("l", "gram").agg(F.sum("count").alias("n")).toArrow()
-    for language, gram, n in zip(*(found.column(c).to_pylist() for c in ("l", "gram", "n"))):
-        grams[language][gram] = n
-    word_rows, word_scores = _log_shares(words, languages)
-    gram_rows, gram_scores = _log_shares(grams, languages)
-    gram_rows = {gram: at + len(word_rows) for gram, at in gram_rows.items()}
-    return LanguageModel(languages, word_rows, gram_rows, np.concatenate([word_scores, gram_scores]))
+    grams = counted.select("l", "n", F.explode(pieces).alias("w")).groupBy("l", F.xxhash64("w").alias("key")).agg(F.sum("n").alias("n"))
+    words = counted.select("l", F.xxhash64("w").alias("key"), "n")
+    if not languages:
+        nothing = Scores(np.zeros(0, np.int64), np.zeros((0, 0), np.float32))
+        return LanguageModel([], nothing, nothing)
+    return LanguageModel(languages, *(Scores.learn(counts.where(F.col("n") >= min_count), languages) for counts in (words, grams)))
 
 
 class _Scorer:
@@ -118,15 +149,10 @@ class _Scorer:
         self.rows.update(zip(words, range(start, end)))
         if end > len(self.scores):
             self.scores = np.concatenate([self.scores, np.zeros((end, self.scores.shape[1]), np.float32)])
-        evidence = [self.model.evidence(word) for word in words]
-        sizes = np.fromiter(map(len, evidence), np.int64, len(words))
-        owners = np.repeat(np.arange(len(words)), sizes)
-        found = self.model.scores[np.fromiter(chain.from_iterable(evidence), np.int64, len(owners))]
-        for i, column in enumerate(found.T):
-            self.scores[start:end, i] = np.bincount(owners, column, len(words)) / np.maximum(sizes, 1)
+        self.scores[start:end] = self.model.score(list(words))
 
     def predict(self, text: str | None) -> tuple[str, float]:
-        words = LETTERS.findall(text.lower()) if text else []
+        words = letter_runs(text.lower()) if text else []
         if not self.model.languages or not words:
             return UNDETERMINED, 0.0
         if len(self.rows) > REMEMBERED:

@@ -196,11 +196,14 @@ def document_fingerprint_groups(docs: DataFrame, distance: int = DISTANCE) -> Da
 
 def without_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", distance: int = DISTANCE) -> DataFrame:
     """One row of each group of near copies, with all columns: one that has the group's smallest key."""
-    marked = stored(fingerprints(docs, F.struct(*[F.col(f"`{c}`") for c in docs.columns]), text), "marked")
-    groups = fingerprint_groups(marked.select(F.col(f"key.{key}").alias("key"), "fp"), distance=distance)
-    kept = groups.where("fp = kept_fp").select("fp", F.col("component_id").alias("first"))
-    rows = marked.join(kept, "fp").where(F.col(f"key.{key}").eqNullSafe(F.col("first")))
-    return rows.dropDuplicates(["fp"]).select("key.*")
+    row = F.monotonically_increasing_id().alias("row")
+    marked = stored(fingerprints(docs, F.struct(*[F.col(f"`{c}`") for c in docs.columns]), text).select("*", row), "marked")
+    narrow = marked.select("row", F.col(f"key.{key}").alias("key"), "fp")
+    groups = fingerprint_groups(narrow, distance=distance)
+    first = groups.where("fp = kept_fp").select("fp", F.col("component_id").alias("first"))
+    # Only row numbers pass through the joins that pick a row, so the texts move once.
+    kept = narrow.join(first, "fp").where(F.col("key").eqNullSafe(F.col("first"))).groupBy("fp").agg(F.min("row").alias("row"))
+    return marked.join(kept.select("row"), "row", "left_semi").select("key.*")
 
 
 def run_document_fingerprint_groups(spark: SparkSession, base: str) -> DataFrame:
