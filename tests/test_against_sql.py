@@ -8,11 +8,12 @@ import pytest
 
 from tributary.plans import (
     flights, flights_sql, loads, markets, markets_sql, matrices, matrices_sql, pageviews, pageviews_sql, ratings,
-    ratings_sql, registrations, registrations_sql, weblog, weblog_sql, words, words_sql,
+    ratings_sql, registrations, registrations_sql, traffic, weblog, weblog_sql, words, words_sql,
 )
 from pyspark.sql import functions as F
 
 from tributary.sources.files import read_table, write_csv, write_lines
+from tributary.streaming import jobs as streaming
 from tributary.testing import diff, duckdb_over
 
 
@@ -86,6 +87,12 @@ CASES = [
     ("recode_country_names", weblog.run_recode_country_names, weblog_sql.RECODE_COUNTRY_NAMES),
     ("category_visits_by_day", weblog.run_category_visits_by_day, weblog_sql.CATEGORY_VISITS_BY_DAY),
     ("hourly_store_visits", weblog.run_hourly_store_visits, weblog_sql.HOURLY_STORE_VISITS),
+    ("visitor_sessions", weblog.run_visitor_sessions, weblog_sql.VISITOR_SESSIONS),
+    ("client_bursts", streaming.run_streaming_client_bursts, weblog_sql.CLIENT_BURSTS),
+    ("traffic_report", traffic.run_traffic_report, weblog_sql.TRAFFIC_REPORT),
+    ("viewer_retention", pageviews.run_viewer_retention, pageviews_sql.VIEWER_RETENTION),
+    ("airline_timetable", flights.run_airline_timetable, flights_sql.AIRLINE_TIMETABLE),
+    ("similar_movies", ratings.run_similar_movies, ratings_sql.SIMILAR_MOVIES),
     ("category_share_by_country", weblog.run_category_share_by_country, weblog_sql.CATEGORY_SHARE_BY_COUNTRY),
     ("market_amount_totals_by_market", markets.run_market_amount_totals_by_market,
      markets_sql.MARKET_AMOUNT_TOTALS_BY_MARKET),

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from tests.conftest import plan_text
-from tributary.operators.matrix import matrix_multiply, matrix_transpose, matrix_vector_multiply
+from tributary.operators.matrix import matrix_multiply, matrix_transpose, matrix_vector_multiply, principal_components
 
 
 def as_rows(spark, m, shuffle_seed=0, offset=0):
@@ -38,7 +38,9 @@ def test_product_matches_numpy_with_zero_cells(spark):
     got = matrix_multiply(as_rows(spark, a, 1), as_rows(spark, b, 2))
     assert got.count() == 40 * 8
     assert np.allclose(to_dense(got, 40, 8), a @ b)
-    assert "NestedLoop" not in plan_text(got) and "CartesianProduct" not in plan_text(got)
+    assert "Join" not in plan_text(got) and "CartesianProduct" not in plan_text(got)
+    joined = matrix_multiply(as_rows(spark, a, 1), as_rows(spark, b, 2), held_cells=100)
+    assert np.array_equal(to_dense(joined, 40, 8), to_dense(got, 40, 8))
 
 
 def test_product_checks_dimensions(spark):
@@ -77,3 +79,36 @@ def test_matrix_vector(spark):
     ragged = spark.createDataFrame([(0, [1.0] * 5)], "i long, values array<double>")
     with pytest.raises(Exception, match="length"):
         matrix_vector_multiply(ragged, vec).collect()
+    twice = as_rows(spark, a[:1]).unionByName(as_rows(spark, a[1:2]))  # two rows with one index stay two rows
+    assert sorted(r.value for r in matrix_vector_multiply(twice, vec).collect()) == sorted(a[:2] @ x)
+    assert "Join" not in plan_text(matrix_vector_multiply(as_rows(spark, a), vec))
+
+
+def components(frame, k):
+    rows = principal_components(frame, k).orderBy("component").collect()
+    return np.array([r.variance for r in rows]), np.array([r.share for r in rows]), np.array([r.loadings for r in rows])
+
+
+@pytest.mark.parametrize("partitions", [3, 70])
+def test_principal_components_equal_numpy_next_to_a_large_constant(spark, partitions):
+    rng = np.random.default_rng(1)
+    a = rng.normal(size=(300, 6)) @ np.diag([5, 3, 2, 1, 0.5, 0.1]) + 1e7
+    variance, share, loadings = components(as_rows(spark, a).repartition(partitions), 4)
+    covariance = np.cov(a - 1e7, rowvar=False)
+    expected = np.linalg.eigvalsh(covariance)[::-1]
+    assert np.allclose(variance, expected[:4], rtol=1e-6) and np.allclose(share, expected[:4] / expected.sum(), rtol=1e-6)
+    assert np.allclose(covariance @ loadings.T, loadings.T * variance, atol=1e-5)
+    assert np.allclose(loadings @ loadings.T, np.eye(4))
+
+
+def test_principal_components_edge_cases(spark):
+    same = principal_components(as_rows(spark, np.ones((3, 2))), 10).collect()
+    assert [(r.component, r.variance, r.share) for r in same] == [(1, 0.0, None), (2, 0.0, None)]
+    with pytest.raises(Exception, match="fewer than two rows"):
+        principal_components(as_rows(spark, np.ones((1, 2))), 1)
+    for partitions in (1, 2):
+        ragged = spark.createDataFrame([(0, [1.0, 2.0]), (1, [1.0])], "i long, values array<double>").repartition(partitions, "i")
+        with pytest.raises(Exception, match="different lengths"):
+            principal_components(ragged, 1)
+    with pytest.raises(Exception, match="non-finite"):
+        principal_components(spark.createDataFrame([(0, [1.0]), (1, [None])], "i long, values array<double>"), 1)

@@ -102,3 +102,15 @@ def test_fits_are_repeatable(planted):
     first = {(r.side, r.id): list(r.features) for r in R.factors(model).collect()}
     second = {(r.side, r.id): list(r.features) for r in R.factors(again).collect()}
     assert first == second
+
+
+def test_parameter_search_compares_all_settings_on_the_same_rows(spark):
+    rng = np.random.default_rng(3)
+    likes, traits = rng.normal(size=(60, 2)), rng.normal(size=(40, 2))
+    rows = [(u, m, float(likes[u] @ traits[m] + 3)) for u in range(60) for m in range(40) if rng.random() < 0.5]
+    clean = spark.createDataFrame(rows, "user_id int, movie_id int, rating float")
+    found = R.search_als_parameters(clean, ranks=(1, 3), regularisations=(0.01, 3.0)).collect()
+    assert len(found) == 4 and len({r.scored for r in found}) == 1 and found[0].scored > 0
+    best = min(found, key=lambda r: r.validation_rmse)
+    assert [r for r in found if r.chosen] == [best] and best["rank"] == 3 and best.regularisation == 0.01
+    assert best.test_rmse < 1 and all(r.test_rmse is None for r in found if not r.chosen)

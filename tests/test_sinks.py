@@ -1,5 +1,7 @@
 """File round trips and table writers."""
 
+import os
+
 import pytest
 
 from tributary.sources.files import read_csv_strings, read_lines, write_csv, write_lines
@@ -33,6 +35,15 @@ def test_partition_replace_and_snapshots(spark, scratch):
     assert sorted(map(tuple, first.collect())) == [("a", 1), ("b", 2)]
     second = upsert_snapshot(spark, spark.createDataFrame([("b", 5), ("c", 6)], "k string, v int"), f"{scratch}/s", ["k"])
     assert sorted(map(tuple, second.collect())) == [("a", 1), ("b", 5), ("c", 6)]
+    os.makedirs(f"{scratch}/s/version=2")  # what a failed merge leaves behind
+    assert sorted(map(tuple, read_snapshot(spark, f"{scratch}/s").collect())) == [("a", 1), ("b", 5), ("c", 6)]
+    third = upsert_snapshot(spark, spark.createDataFrame([("a", 7)], "k string, v int"), f"{scratch}/s", ["k"])
+    assert sorted(map(tuple, third.collect())) == [("a", 7), ("b", 5), ("c", 6)]
     write_new(df, f"{scratch}/n")
     with pytest.raises(Exception):
         write_new(df, f"{scratch}/n")
+
+
+def test_csv_with_quoted_line_breaks(spark, scratch):
+    write_csv(spark.createDataFrame([("a\nb", "c")], "c1 string, c2 string"), f"{scratch}/csv")
+    assert [tuple(r) for r in read_csv_strings(spark, f"{scratch}/csv", quoted_line_breaks=True).collect()] == [("a\nb", "c")]

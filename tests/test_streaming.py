@@ -5,7 +5,7 @@ import os
 
 from tributary.plans import words
 from tributary.streaming import jobs
-from tributary.streaming.sinks import latest_snapshot, start_append_parquet, start_complete_snapshots, stream_text
+from tributary.streaming.sinks import latest_snapshot, read_growing_counts, start_growing_counts, start_append_parquet, start_complete_snapshots, stream_text
 
 
 def drop_file(folder, name, lines):
@@ -42,7 +42,8 @@ def test_stream_equals_batch(spark, scratch):
     texts = [["a b  c", "", "   "], ["A a\tb", " lead"], ["a"]]
     for n, chunk in enumerate(texts):
         drop_file(src, f"f{n}.txt", chunk)
-    result = jobs._run_complete(spark, jobs.word_count_stream(stream_text(spark, src)), "wc-test")
+    start_complete_snapshots(jobs.word_count_stream(stream_text(spark, src)), f"{scratch}/out", f"{scratch}/ckpt").awaitTermination()
+    result = latest_snapshot(spark, f"{scratch}/out")
     batch = words.word_count(spark.read.option("lineSep", "\n").text(src))
     assert counts(result) == counts(batch)
 
@@ -95,3 +96,29 @@ def test_category_report_stream_resumes_and_equals_batch(spark, scratch):
     batch = weblog.top_app_categories_report(spark.read.option("lineSep", "\n").text(src), meta, ranges, "US", s)
     assert got == {r.category: r.category_count for r in batch.collect()}
     assert got == {"GAME": 4, None: 1, "EMPTY": 1}
+
+
+def test_client_bursts_grow_and_survive_restarts(spark, scratch):
+    """A busy client in every file, late lines, and a stop after each file; results are merged every second batch."""
+    src, out, ckpt = f"{scratch}/in", f"{scratch}/out", f"{scratch}/ckpt"
+    expected, sent = {}, {}
+    for n in range(7):
+        chunk = [("busy", n % 3)] * 4 + [(f"c{i}", (n + i) % 2) for i in range(5)]
+        drop_file(src, f"f{n}.txt", [f"{ip} - - [01/Jan/2024:1{hour}:30:00 +0000] x" for ip, hour in chunk] + ["nospace", "a b [bad time] c", "a [01/Jan/2024:10:00:00 +0000"])
+        for key in chunk:
+            sent[key] = sent.get(key, 0) + 1
+        counts = jobs.client_hour_stream(stream_text(spark, src))
+        start_growing_counts(counts, jobs.CLIENT_HOUR, "lines", 3, out, ckpt, merge_every=2).awaitTermination()
+        expected = {key: n for key, n in sent.items() if n >= 3}
+        got = read_growing_counts(spark, out, jobs.CLIENT_HOUR, "lines").collect()
+        assert {(r.ip, r.hour_start.hour - 10): r.lines for r in got} == expected and len(got) == len(expected)
+
+
+def test_running_query_deletes_superseded_results(spark, scratch):
+    src, out = f"{scratch}/in", f"{scratch}/out"
+    for n in range(5):
+        drop_file(src, f"f{n}.txt", ["a b"])
+    start_complete_snapshots(jobs.word_count_stream(stream_text(spark, src)), out, f"{scratch}/ckpt").awaitTermination()
+    assert sorted(os.listdir(out)) == ["epoch=3", "epoch=4"]
+    os.makedirs(f"{out}/epoch=9")  # a batch that is still being written
+    assert counts(latest_snapshot(spark, out)) == {"a": 5, "b": 5}

@@ -174,14 +174,18 @@ def test_visit_events_partitioned_and_rerun(inputs, spark, scratch):
          (line(1, "192.0.2.9", f"https:{S}?id=app.y&").replace("01/Jan/2024:00:00:01 +0000", "bad time"),)],
         "value string")
     table, rejected = f"{scratch}/events", f"{scratch}/rejected"
-    events = load_visit_events(spark, lines.unionByName(extra), ranges, table, rejected, S)
+    events = load_visit_events(spark, lines.unionByName(extra), ranges, table, rejected, "first", S)
     assert events.count() == 8
     assert {str(r.day) for r in events.collect()} == {"2024-01-01"}
     assert sorted(os.listdir(table))[0].startswith("day=")
     reasons = sorted(r.reason for r in spark.read.parquet(rejected).collect())
     assert reasons == ["bad_time", "unparsed"]
-    again = load_visit_events(spark, lines.limit(1), ranges, table, f"{scratch}/rejected2", S)
+    again = load_visit_events(spark, lines.limit(1), ranges, table, rejected, "second", S)
     assert again.count() == 1  # only the rerun day is replaced
+    assert spark.read.parquet(rejected).count() == 2  # the second load rejects nothing and keeps what the first one rejected
+    load_visit_events(spark, extra, ranges, table, rejected, "third", S)
+    load_visit_events(spark, extra, ranges, table, rejected, "third", S)
+    assert sorted((r.load, r.reason) for r in spark.read.parquet(rejected).collect()) == [("first", "bad_time"), ("first", "unparsed"), ("third", "bad_time")]
 
 
 def test_app_dimension_upsert(spark, scratch):

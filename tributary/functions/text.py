@@ -50,9 +50,7 @@ def text_after_first(c: ColumnOrName, markers: list[str]) -> Column:
     The earliest occurrence wins whichever marker it is; the result may be ''.
     """
     c = _col(c)
-    alts = "|".join(literal_pattern(m) for m in markers)
-    pattern = f"(?s)(?:{alts})(.*)"
-    return F.when(c.rlike(pattern), F.regexp_extract(c, pattern, 1))
+    return F.get(F.split(c, "|".join(literal_pattern(m) for m in markers), 2), 1)
 
 
 def strip_one_trailing(c: ColumnOrName, suffix: str) -> Column:

@@ -55,8 +55,7 @@ def lookup_labels(
 
     `roles` lists (fact_column, dimension, dim_key, dim_label, output_name); the
     same dimension may serve several roles. Each dimension is reduced to one
-    label per key and broadcast behind a size check, so the fact side is joined
-    map-side. With `on_missing='error'` a code that has no dimension row fails
+    label per key, so Spark can join the fact side map-side where they are small. With `on_missing='error'` a code that has no dimension row fails
     the job; with `'null'` it gets a null label. The check is a filter, so it
     runs whatever columns the caller later reads.
     """
@@ -92,6 +91,19 @@ def lookup_labels(
     return out.drop(*[found for _, found in found_flags])
 
 
+def join_keeping(small: DataFrame, large: DataFrame, key: str, large_key: str) -> DataFrame:
+    """Every row of `small` with each matching row of `large`, or with nulls if it has none.
+
+    An outer join that keeps the small side can't send that side to every task, so
+    Spark would shuffle the large one. Here matches come from an inner join, which can,
+    and rows without a match from the distinct keys of the large side.
+    """
+    matched = small.join(large, small[key] == large[large_key])
+    present = large.select(F.col(large_key).alias(key)).distinct()
+    unmatched = small.join(present, key, "left_anti").select(*[small[c] for c in small.columns], *[F.lit(None).cast(f.dataType).alias(f.name) for f in large.schema])
+    return matched.union(unmatched)
+
+
 def pair_sum_counts(df: DataFrame, col: str, target: int, allow_self: bool = True) -> DataFrame:
     """Count ordered pairs of rows whose values in `col` add up to `target`.
 

@@ -42,3 +42,8 @@ SELECT c.code, c.city, COUNT(f.origin) AS departures
 FROM cities c LEFT JOIN flights f ON f.origin = c.code
 GROUP BY c.code, c.city
 """
+
+AIRLINE_TIMETABLE = """
+SELECT a.code AS carrier, a.name AS airline, f.origin, f.dest, f.flight, f.departs
+FROM flights f RIGHT JOIN airlines a ON f.carrier = a.code
+"""

@@ -11,7 +11,7 @@ from tributary.plans import pageviews, registrations, weblog
 from tributary.session import scratch_path
 from tributary.sources.catalog import ensure_database, fill_table, list_tables, recreate_table
 from tributary.sources.files import read_lines, read_table
-from tributary.sources.sinks import upsert_snapshot, write_new, write_replacing_partitions
+from tributary.sources.sinks import stored, upsert_snapshot, write_new, write_replacing_partitions
 from tributary.sources.tsv import parse_tsv, rejected, well_formed
 
 EVENT_SCHEMA = "event_time timestamp, ip string, country string, address string, day date"
@@ -19,33 +19,37 @@ EVENT_COLUMNS = ["event_time", "day", "ip", "country", "address"]
 
 
 def visit_events(lines: DataFrame, ranges: DataFrame, store_path: str = weblog.STORE_PATH) -> tuple[DataFrame, DataFrame]:
-    """(events, rejected) from raw lines.
+    """(events, rejected) from raw lines, which are parsed once and stored for both.
 
     events: every parsed store-visit line with a well-formed time, repeats
     kept: event_time (UTC instant), day (its UTC date), ip, country (null when
     no range holds the ip) and address. rejected: qualifying lines that do not
     parse ('unparsed') or whose time is malformed ('bad_time').
     """
-    timed = weblog.timed_visit_lines(lines, store_path)
-    events = weblog.geolocate(timed.where(F.col("event_time").isNotNull()), ranges).select(*EVENT_COLUMNS)
-    rejected = (
-        weblog.parse_store_lines(lines, store_path)
-        .withColumn("event_time", F.when(F.col("parsed"), weblog.parse_log_time("time_text")))
-        .where(~F.col("parsed") | F.col("event_time").isNull())
-        .select("value", F.when(F.col("parsed"), F.lit("bad_time")).otherwise(F.lit("unparsed")).alias("reason"))
-    )
-    return events, rejected
+    time = F.when(F.col("parsed"), weblog.parse_log_time("time_text"))
+    timed = weblog.parse_store_lines(lines, store_path).withColumn("event_time", time)
+    reason = F.when(~F.col("parsed"), "unparsed").when(F.col("event_time").isNull(), "bad_time")
+    parsed = stored(timed.select(
+        "event_time", weblog.utc_day("event_time").alias("day"), "ip", "address", reason.alias("reason"),
+        F.when(reason.isNotNull(), F.col("value")).alias("value")), "store-lines")
+    events = weblog.geolocate(parsed.where("reason is null"), ranges).select(*EVENT_COLUMNS)
+    return events, parsed.where("reason is not null").select("value", "reason")
 
 
 def load_visit_events(
-    spark: SparkSession, lines: DataFrame, ranges: DataFrame, table_path: str, quarantine_path: str,
+    spark: SparkSession, lines: DataFrame, ranges: DataFrame, table_path: str, quarantine_path: str, load: str,
     store_path: str = weblog.STORE_PATH,
 ) -> DataFrame:
     """Write visit events partitioned by day (replacing only the days present)
-    and the rejected lines; returns the events table as stored."""
+    and the rejected lines; returns the events table as stored.
+
+    `load` names this input, such as the day or file it comes from. Rejected lines have
+    no reliable day of their own, so they are kept by load: repeating a load replaces its
+    lines and leaves those of all others.
+    """
     events, rejected = visit_events(lines, ranges, store_path)
     write_replacing_partitions(events, table_path, ["day"])
-    write_replacing_partitions(rejected, quarantine_path, ["reason"])
+    write_replacing_partitions(rejected.withColumn("load", F.lit(load)), quarantine_path, ["load"])
     return spark.read.schema(EVENT_SCHEMA).parquet(table_path).select(*EVENT_COLUMNS)
 
 
@@ -121,7 +125,7 @@ def run_store_visit_events(spark: SparkSession, base: str) -> DataFrame:
     """Write parsed store visits as timestamped, geolocated events partitioned by UTC day."""
     return load_visit_events(
         spark, read_table(spark, base, "access_log"), read_table(spark, base, "ip_ranges"),
-        scratch_path(spark, "visit-events"), scratch_path(spark, "visit-events-rejected"),
+        scratch_path(spark, "visit-events"), scratch_path(spark, "visit-events-rejected"), load=base.rstrip("/").rsplit("/", 1)[-1],
     )
 
 

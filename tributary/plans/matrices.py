@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tributary.operators.matrix import matrix_multiply, matrix_transpose, matrix_vector_multiply
+from tributary.operators.matrix import matrix_multiply, matrix_transpose, matrix_vector_multiply, principal_components
 from tributary.sources.files import read_table
 
 
@@ -33,3 +33,8 @@ def run_matrix_vector_product(spark: SparkSession, base: str) -> DataFrame:
     """Each row of matrix 'a' times the vector of the first elements of the rows of 'b'."""
     rows = read_table(spark, base, "matrix_rows")
     return matrix_vector_multiply(matrix(rows, "a"), first_column_vector(rows, "b"))
+
+
+def run_matrix_principal_components(spark: SparkSession, base: str, name: str = "a", k: int = 10) -> DataFrame:
+    """The 10 directions along which the rows of matrix 'a' vary most, with their share of the variance."""
+    return principal_components(matrix(read_table(spark, base, "matrix_rows"), name), k)

@@ -69,6 +69,12 @@ def all_queries() -> dict[str, str]:
         "streaming_top_categories": weblog_sql.TOP_APP_CATEGORIES,
         "stream_parse_access_log": weblog_sql.PARSE_ACCESS_LOG,
         "recode_country_names": weblog_sql.RECODE_COUNTRY_NAMES,
+        "traffic_report": weblog_sql.TRAFFIC_REPORT,
+        "viewer_retention": pageviews_sql.VIEWER_RETENTION,
+        "airline_timetable": flights_sql.AIRLINE_TIMETABLE,
+        "similar_movies": ratings_sql.SIMILAR_MOVIES,
+        "visitor_sessions": weblog_sql.VISITOR_SESSIONS,
+        "streaming_client_bursts": weblog_sql.CLIENT_BURSTS,
         "category_visits_by_day": weblog_sql.CATEGORY_VISITS_BY_DAY,
         "hourly_store_visits": weblog_sql.HOURLY_STORE_VISITS,
         "category_share_by_country": weblog_sql.CATEGORY_SHARE_BY_COUNTRY,

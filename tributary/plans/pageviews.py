@@ -9,7 +9,7 @@ popular page over many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tributary.functions.numbers import decode_binary, encode_binary
@@ -88,6 +88,22 @@ def daily_page_views(df: DataFrame) -> DataFrame:
     )
 
 
+
+def viewer_retention(df: DataFrame) -> DataFrame:
+    """(cohort_date, days_after, viewers, cohort_size, retention): of the viewers first seen on a date, how many view
+    any page on each later day.
+
+    Days and viewers without a value don't count. Views are reduced to one row per viewer and day, and a viewer's first
+    day is found among these, so no two days of a viewer are ever paired.
+    """
+    listed = df.where("view_date is not null").select("view_date", F.explode(F.array_distinct("user_ids")).alias("user_id"))
+    active = listed.where("user_id is not null").distinct()
+    cohort = active.withColumn("cohort_date", F.min("view_date").over(Window.partitionBy("user_id")))
+    days = cohort.groupBy("cohort_date", F.date_diff("view_date", "cohort_date").alias("days_after")).agg(F.count(F.lit(1)).alias("viewers"))
+    # All of a cohort's viewers are active on its own date.
+    size = F.max("viewers").over(Window.partitionBy("cohort_date"))
+    return days.withColumn("cohort_size", size).withColumn("retention", F.col("viewers") / F.col("cohort_size"))
+
 def run_page_view_counts(spark: SparkSession, base: str) -> DataFrame:
     return page_view_counts(read_table(spark, base, "page_views"))
 
@@ -119,3 +135,8 @@ def page_id_binary_codes(df: DataFrame) -> DataFrame:
 
 def run_page_id_binary_codes(spark: SparkSession, base: str) -> DataFrame:
     return page_id_binary_codes(read_table(spark, base, "page_views"))
+
+
+def run_viewer_retention(spark: SparkSession, base: str) -> DataFrame:
+    """Share of each day's new viewers that come back on each later day."""
+    return viewer_retention(read_table(spark, base, "page_views"))

@@ -41,3 +41,14 @@ FLATTEN_PAGE_VIEWS = "SELECT view_date, page_id, UNNEST(user_ids) AS user_id FRO
 PAGE_ID_BINARY_CODES = """
 SELECT DISTINCT page_id, bin(CAST(page_id AS BIGINT)) AS bits, CAST(page_id AS BIGINT) AS decoded FROM page_views
 """
+
+VIEWER_RETENTION = """
+WITH active AS (
+  SELECT DISTINCT view_date, user_id
+  FROM (SELECT view_date, unnest(user_ids) AS user_id FROM page_views WHERE view_date IS NOT NULL) WHERE user_id IS NOT NULL
+), cohorts AS (SELECT user_id, min(view_date) AS cohort_date FROM active GROUP BY user_id),
+sizes AS (SELECT cohort_date, count(*) AS cohort_size FROM cohorts GROUP BY cohort_date)
+SELECT cohort_date, CAST(view_date - cohort_date AS INTEGER) AS days_after, count(*) AS viewers, cohort_size, count(*) / cohort_size AS retention
+FROM active JOIN cohorts USING (user_id) JOIN sizes USING (cohort_date)
+GROUP BY cohort_date, view_date, cohort_size
+"""

@@ -24,9 +24,12 @@ from pyspark.sql import functions as F
 
 from tributary.functions.maps import entries_to_map
 from tributary.functions.numbers import parse_int
+from tributary.operators.caching import cached
 from tributary.operators.joins import pair_sum_counts
+from tributary.operators.similarity import most_similar
 from tributary.session import scratch_path
 from tributary.sources.external import append_external, read_external
+from tributary.sources.sinks import stored
 
 DEFAULT_SEED = 42
 DEFAULT_WEIGHTS = (0.8, 0.2)
@@ -123,6 +126,45 @@ def holdout_rmse(predictions: DataFrame, train: DataFrame) -> DataFrame:
     )
 
 
+
+def search_als_parameters(
+    clean: DataFrame, ranks: Sequence[int] = (5, 10), regularisations: Sequence[float] = (0.01, 0.1, 0.3), seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """(rank, regularisation, scored, validation_rmse, chosen, test_rmse): one row per setting.
+
+    Every setting is fitted on the same part of the training side and compared on the rest of it. Only then is the one of
+    least error fitted on the whole training side and measured on the test side. Equal errors go to the smaller rank,
+    then to the stronger regularisation.
+    """
+    spark = clean.sparkSession
+    sides = split_ratings(clean, seed=seed)
+    inner = split_ratings(train_side(sides), seed=seed + 1, names=("fitting", "validation"))
+    rows = stored(inner.unionByName(sides.where("split = 'test'")), "ratings-three-ways")
+    side = {name: rows.where(F.col("split") == name).drop("split") for name in ("fitting", "validation", "test")}
+
+    def error(train: DataFrame, held_out: DataFrame, rank: int, regularisation: float) -> tuple[int, float | None]:
+        found = holdout_predictions(fit_als(train, rank=rank, reg_param=regularisation), held_out)
+        return found.agg(F.count(F.lit(1)), F.sqrt(F.avg((F.col("rating").cast("double") - F.col("prediction")) ** 2))).first()
+
+    with cached(side["fitting"]) as fitting:
+        results = [(rank, strength, *error(fitting, side["validation"], rank, strength)) for rank in ranks for strength in regularisations]
+    best = min((r for r in results if r[3] is not None), key=lambda r: (r[3], r[0], -r[1]), default=None)
+    test_error = error(rows.where("split != 'test'").drop("split"), side["test"], *best[:2])[1] if best else None
+    return spark.createDataFrame(
+        [(*r, r is best, test_error if r is best else None) for r in results],
+        "rank int, regularisation double, scored bigint, validation_rmse double, chosen boolean, test_rmse double")
+
+
+def similar_movies(clean: DataFrame, k: int = 10) -> DataFrame:
+    """(movie_id, similar_movie_id, similarity, common_users): the `k` movies rated most alike by the same users.
+
+    A user's repeated ratings of a movie count as one, their mean.
+    """
+    rated = clean.where(F.col("rating").isNotNull() & ~F.isnan("rating"))
+    scores = rated.groupBy(F.col("user_id").alias("user"), F.col("movie_id").cast("long").alias("item")).agg(F.avg(F.col("rating").cast("double")).alias("score"))
+    return most_similar(scores, k).select(
+        F.col("item").cast("int").alias("movie_id"), F.col("similar").cast("int").alias("similar_movie_id"), "similarity", "common_users")
+
 def recommend_users(model: ALSModel, k: int = 3) -> DataFrame:
     """(user_id, recommendations array<struct<movie_id, rating>>): best k movies per user, best first."""
     return model.recommendForAllUsers(k).select("user_id", "recommendations")
@@ -248,3 +290,13 @@ def run_recommendation_export(spark: SparkSession, base: str) -> DataFrame:
 
 def run_movie_pair_sum(spark: SparkSession, base: str) -> DataFrame:
     return movie_pair_sum(_raw(spark, base))
+
+
+def run_als_parameter_search(spark: SparkSession, base: str) -> DataFrame:
+    """Choose rank and regularisation on validation ratings, then measure the chosen model on the test ratings."""
+    return search_als_parameters(clean_ratings(_raw(spark, base)))
+
+
+def run_similar_movies(spark: SparkSession, base: str) -> DataFrame:
+    """For every movie, the 10 movies rated most alike by the same users."""
+    return similar_movies(clean_ratings(_raw(spark, base)))

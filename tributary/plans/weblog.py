@@ -34,6 +34,7 @@ from tributary.functions.times import parse_log_time, utc_day
 from tributary.operators.joins import range_lookup
 from tributary.operators.ranking import top_k_per_group, top_n
 from tributary.sources.files import CSV_OPTIONS, read_csv_exact, read_lines, read_table
+from tributary.sources.sinks import stored
 
 # Default store detail-page path that marks an app-store visit.
 STORE_PATH = "//store.appmarket.test/store/apps/details"
@@ -164,8 +165,8 @@ def parse_access_log(
     lines: DataFrame, ranges: DataFrame, country: str = "US", store_path: str = STORE_PATH
 ) -> DataFrame:
     """Distinct geolocated store visits (ip, country, address) for one country."""
-    parsed = parsed_visit_lines(lines, store_path).select("ip", "address")
-    return geolocate(parsed, ranges, country=country).select("ip", "country", "address").distinct()
+    pairs = parsed_visit_lines(lines, store_path).select("ip", "address").distinct()
+    return geolocate(pairs, ranges, country=country).select("ip", "country", "address")
 
 
 def parse_app_metadata(lines: DataFrame) -> DataFrame:
@@ -363,11 +364,44 @@ def category_visits_by_day(
     return category_counts(visits, parse_app_metadata(metadata_lines), by=["day"]).select("day", "category", "category_count")
 
 
+def client_times(lines: DataFrame) -> DataFrame:
+    """(ip, event_time) of every log line, whatever it requests: the text before the first space and the first
+    bracketed text after it. Lines without a space or without a well-formed time are left out."""
+    rest = _text_after(F.col("value"), " ")
+    bracket = F.split(_text_after(rest, r"\["), "]", 2)
+    time_text = F.when(F.size(bracket) == 2, F.get(bracket, 0))
+    return lines.select(client_ip().alias("ip"), parse_log_time(time_text).alias("event_time")).where("event_time is not null")
+
+
+def utc_hour(ts: str) -> Column:
+    """Start of the UTC clock hour that holds an instant."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / 3600) * 3600)
+
+
+def visitor_sessions(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """(ip, session_start, session_end, visits, apps): each client's visits, cut where it was inactive for longer than the gap.
+
+    `events` hold ip, event_time and address; their order doesn't matter. Time is cut into slots as long as the gap. Two
+    events of a client in one slot always share a session, so a slot is one aggregated row, however many lines a busy
+    client sends. Only these rows, at most one per client and slot, are put in order to find where sessions begin.
+    """
+    gap = gap_minutes * 60
+    slot = F.floor(F.unix_seconds("event_time") / gap).alias("slot")
+    per_app = stored(events.groupBy("ip", slot, "address").agg(
+        F.min("event_time").alias("first"), F.max("event_time").alias("last"), F.count(F.lit(1)).alias("visits")), "client-slots")
+    slots = per_app.groupBy("ip", "slot").agg(F.min("first").alias("from"), F.max("last").alias("to"))
+    by_time = Window.partitionBy("ip").orderBy("slot")
+    idle = F.unix_micros("from") - F.unix_micros(F.lag("to").over(by_time))
+    starts = slots.withColumn("begins", F.when(idle.isNull() | (idle > gap * 1_000_000), F.col("from")))
+    sessions = starts.select("ip", "slot", F.last("begins", ignorenulls=True).over(by_time).alias("session_start"))
+    return per_app.join(sessions, ["ip", "slot"]).groupBy("ip", "session_start").agg(
+        F.max("last").alias("session_end"), F.sum("visits").alias("visits"), F.count_distinct("address").alias("apps"))
+
+
 def hourly_store_visits(lines: DataFrame, store_path: str = STORE_PATH) -> DataFrame:
     """(hour, visit_lines, clients): parsed store-visit lines and distinct client ips per UTC hour."""
     timed = timed_visit_lines(lines, store_path).where(F.col("event_time").isNotNull())
-    hour = F.timestamp_seconds(F.floor(F.unix_seconds("event_time") / 3600) * 3600)
-    return timed.groupBy(hour.alias("hour")).agg(
+    return timed.groupBy(utc_hour("event_time").alias("hour")).agg(
         F.count(F.lit(1)).alias("visit_lines"), F.count_distinct("ip").alias("clients")
     )
 
@@ -550,10 +584,7 @@ def recode_country_names(ranges: DataFrame, mapping: dict[str, str] | None = Non
 
 
 def tables(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(access_log, app_metadata, ip_ranges) read from a folder of parquet tables.
-
-    The log, whose lines every job parses, is spread over the cores when its
-    files cannot be split (see `tributary.sources.files.spread`)."""
+    """(access_log, app_metadata, ip_ranges) read from a folder of parquet tables."""
     return (
         read_table(spark, base, "access_log"),
         read_table(spark, base, "app_metadata"),
@@ -635,8 +666,6 @@ def run_top_visited_apps(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_top_client_ips(spark: SparkSession, base: str) -> DataFrame:
-    # Read unspread: the per-line work is one substring, and the total line
-    # count of a parquet table comes from its footers.
     return top_client_ips(read_table(spark, base, "access_log"))
 
 
@@ -669,5 +698,10 @@ def run_category_share_by_country(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_client_ip_concentration(spark: SparkSession, base: str) -> DataFrame:
-    # Read unspread, as for top_client_ips: one substring per line and a footer count.
     return client_ip_concentration(read_table(spark, base, "access_log"))
+
+
+def run_visitor_sessions(spark: SparkSession, base: str) -> DataFrame:
+    """Sessions of every client's app-store visits, with their length and number of apps."""
+    events = timed_visit_lines(read_table(spark, base, "access_log")).where("event_time is not null")
+    return visitor_sessions(events.select("ip", "event_time", "address"))

@@ -223,3 +223,45 @@ SELECT MAX(clients) AS clients, (SELECT lines FROM total) AS lines,
        SUM(n) FILTER (WHERE pos <= CEIL(clients * 1.0 / 100)) / (SELECT lines FROM total) AS top_clients_share
 FROM ranked
 """
+
+VISITOR_SESSIONS = _VISITS + _LOG_TIME + """
+, marked AS (
+  SELECT ip, event_time, address, event_time - lag(event_time) OVER w > INTERVAL 30 MINUTES AS rested
+  FROM timed WHERE event_time IS NOT NULL WINDOW w AS (PARTITION BY ip ORDER BY event_time)
+), numbered AS (
+  SELECT *, count(*) FILTER (rested) OVER (PARTITION BY ip ORDER BY event_time) AS session FROM marked
+)
+SELECT ip, min(event_time) AS session_start, max(event_time) AS session_end, count(*) AS visits, count(DISTINCT address) AS apps
+FROM numbered GROUP BY ip, session
+"""
+
+CLIENT_BURSTS = r"""
+WITH client_lines AS (
+  SELECT split_part(value, ' ', 1) AS ip,
+         regexp_extract(value, '(?s)^[^ ]* [^\[]*\[([^]]*)]', 1) AS time_text
+  FROM access_log WHERE value LIKE '% %'
+), timed AS (
+  SELECT ip, timezone('UTC', try_strptime(time_text, '%d/%b/%Y:%H:%M:%S %z')) AS event_time
+  FROM client_lines
+  WHERE regexp_full_match(time_text,
+    '[0-9]{2}/(?:Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4}')
+)
+SELECT ip, date_trunc('hour', event_time) AS hour_start, count(*) AS lines
+FROM timed WHERE event_time IS NOT NULL GROUP BY ALL HAVING count(*) >= 5
+"""
+
+TRAFFIC_REPORT = r"""
+WITH parsed AS (
+  SELECT regexp_extract(value, '^([^ ]+) [^ ]+ [^ ]+ \[[^\]]*\] "([^"]*)" ([0-9]{3}) (?:[0-9]+|-) "[^"]*" "([^"]*)"$',
+                        ['client', 'request', 'status', 'agent']) AS f
+  FROM access_log
+  WHERE regexp_full_match(value, '[^ ]+ [^ ]+ [^ ]+ \[[^\]]*\] "[^"]*" [0-9]{3} (?:[0-9]+|-) "[^"]*" "[^"]*"')
+), items AS (
+  SELECT 'status' AS report, f.status AS item, f.client FROM parsed
+  UNION ALL
+  SELECT 'source', CASE WHEN regexp_matches(f.request, '[?&]src=') THEN regexp_extract(f.request, '[?&]src=([^& ]*)', 1) END, f.client FROM parsed
+  UNION ALL
+  SELECT 'agent', f.agent, f.client FROM parsed
+)
+SELECT report, item, count(*) AS lines, count(DISTINCT client) AS clients FROM items GROUP BY report, item
+"""

@@ -62,16 +62,19 @@ CSV_OPTIONS = {
 _EMPTY_MARKER = "\u0000"
 
 
-def read_csv_exact(spark: SparkSession, path: str, header: bool = True, schema: str | None = None) -> DataFrame:
+def read_csv_exact(
+    spark: SparkSession, path: str, header: bool = True, schema: str | None = None, quoted_line_breaks: bool = False
+) -> DataFrame:
     """Read a CSV written with `CSV_OPTIONS`: an empty field is null, "" is the empty string.
 
-    Without a schema every column is a string (no type inference).
+    Without a schema every column is a string (no type inference). Large files are split over many tasks.
+    With `quoted_line_breaks`, quoted fields may hold line breaks, and each file is read by one task.
     """
     reader = (
         spark.read.options(**CSV_OPTIONS)
         .option("header", str(header).lower())
         .option("inferSchema", "false")
-        .option("multiLine", "true")
+        .option("multiLine", str(quoted_line_breaks).lower())
         .option("emptyValue", _EMPTY_MARKER)
     )
     if schema is not None:
@@ -86,9 +89,9 @@ def read_csv_exact(spark: SparkSession, path: str, header: bool = True, schema:
     )
 
 
-def read_csv_strings(spark: SparkSession, path: str, header: bool = True) -> DataFrame:
+def read_csv_strings(spark: SparkSession, path: str, header: bool = True, quoted_line_breaks: bool = False) -> DataFrame:
     """Read a CSV with every column as a string (no type inference)."""
-    return read_csv_exact(spark, path, header=header)
+    return read_csv_exact(spark, path, header=header, quoted_line_breaks=quoted_line_breaks)
 
 
 def write_csv(df: DataFrame, path: str, header: bool = True) -> None:

@@ -1,5 +1,5 @@
 """Streaming jobs: running word count, running page-view counts, the running
-category report, and continuous parsing of log lines into distinct visits.
+category report, busy clients by hour, and continuous parsing of log lines into distinct visits.
 
 State notes. Word and page counts keep one row per key for ever (complete
 mode), which is bounded by the number of distinct keys. Distinct visits keep
@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from tributary.plans import pageviews, weblog, words
 from tributary.session import scratch_path
 from tributary.sources.files import read_table, table_glob
-from tributary.streaming.sinks import latest_snapshot, start_append_parquet, start_complete_snapshots, stream_table
+from tributary.streaming.sinks import (
+    latest_snapshot, read_growing_counts, start_append_parquet, start_complete_snapshots, start_growing_counts, stream_table,
+)
 
 
 def word_count_stream(lines: DataFrame) -> DataFrame:
@@ -56,10 +58,30 @@ def category_report_stream(lines: DataFrame, metadata_lines: DataFrame, ranges:
     return visits.join(meta, "address").groupBy("category").agg(F.sum("__lines").cast("long").alias("category_count"))
 
 
-def _run_complete(spark: SparkSession, result: DataFrame, name: str) -> DataFrame:
-    out, ckpt = scratch_path(spark, f"{name}-out"), scratch_path(spark, f"{name}-ckpt")
-    start_complete_snapshots(result, out, ckpt).awaitTermination()
-    return latest_snapshot(spark, out)
+#: Columns that name one client's hour.
+CLIENT_HOUR = ["ip", "hour_start"]
+
+
+def client_hour_stream(lines: DataFrame) -> DataFrame:
+    """Running (ip, hour_start, lines): log lines of each client in each UTC hour.
+
+    No line is too late for its hour, so there is no watermark: state holds one
+    small row for every client and hour ever seen.
+    """
+    timed = weblog.client_times(lines)
+    return timed.groupBy("ip", weblog.utc_hour("event_time").alias("hour_start")).agg(F.count(F.lit(1)).alias("lines"))
+
+
+def client_bursts_job(spark: SparkSession, source: str, output: str, checkpoint: str, files_per_batch: int = 1, least: int = 5) -> DataFrame:
+    """Report every client that sends `least` lines or more within one UTC hour, from
+    parquet log-line files under `source`.
+
+    The report at `output` grows while the stream runs; after a stop, the same
+    call takes up where the checkpoint ends. Returns the report so far.
+    """
+    counts = client_hour_stream(stream_table(spark, source, files_per_batch=files_per_batch))
+    start_growing_counts(counts, CLIENT_HOUR, "lines", least, output, checkpoint).awaitTermination()
+    return read_growing_counts(spark, output, CLIENT_HOUR, "lines")
 
 
 def word_count_job(spark: SparkSession, source: str, output: str, checkpoint: str, files_per_batch: int = 1) -> DataFrame:
@@ -122,3 +144,8 @@ def run_stream_parse_access_log(spark: SparkSession, base: str) -> DataFrame:
     """Stream the log and append each new distinct geolocated store visit."""
     return distinct_visits_job(spark, table_glob(base, "access_log"), read_table(spark, base, "ip_ranges"),
                                *_paths(spark, "visits"))
+
+
+def run_streaming_client_bursts(spark: SparkSession, base: str) -> DataFrame:
+    """Clients that send many log lines within one hour, over a stream of log lines."""
+    return client_bursts_job(spark, table_glob(base, "access_log"), *_paths(spark, "bursts"))
