@@ -29,11 +29,13 @@ BLOCKS = frozenset(
 )
 CONTAINERS = frozenset("article aside body details dialog div dl fieldset figure footer form head header main nav ol section table ul span button".split())
 REGIONS = frozenset(["article", "main"])
+#: Elements that hold the article whatever they are called.
+WHOLE = REGIONS | {"body", "html"}
 NEVER = frozenset("aside button dialog footer form head iframe nav noscript object script select style svg template textarea".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-#: Words in an element's class, id or role that mark it as something other than the article.
+#: Words in a block's class, id or role that mark it as something other than the article, unless the name says "has" or "no" before them.
 NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|gdpr|menu|modal|nav\w*|newsletter|notices?|"
+    r"(?:^|\s|(?<!\bno)(?<!\bhas)(?<!\bwith)(?<!\bwithout)[_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|gdpr|menu|modal|nav\w*|newsletter|notices?|"
     r"pagination|popup|promo\w*|related|replies|respond|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.I
 )
 #: Standard deviation of the smoothing, in lines, and the share of the mean smoothed ratio that makes content.
@@ -56,6 +58,13 @@ class _Lines(HTMLParser):
         """Line numbers aren't needed, and counting them takes time."""
         return j
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Browsers take sections of unknown kinds for comments; the parser would fail on them."""
+        try:
+            return super().parse_marked_section(i, report)
+        except AssertionError:
+            return self.parse_bogus_comment(i)
+
     def end_line(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
@@ -71,7 +80,7 @@ class _Lines(HTMLParser):
         if tag in VOID or tag not in CONTAINERS and tag not in NEVER and not attrs:
             return
         hidden, region = self.open[-1][1:] if self.open else (False, 0)
-        named = any(k in ("class", "id", "role") and v and NAMES.search(v) for k, v in attrs)
+        named = tag in BLOCKS and tag not in WHOLE and any(k in ("class", "id", "role") and v and NAMES.search(v) for k, v in attrs)
         if tag in REGIONS and not named:
             if not region:
                 self.regions += 1

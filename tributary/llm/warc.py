@@ -52,8 +52,11 @@ def capture_records(page_id: int | None, url: str | None, payload: bytes, digest
     """The records of one capture; `place` is unlike any other capture's."""
     first, request, about = (str(uuid.uuid5(uuid.NAMESPACE_URL, f"{place}/{x}")) for x in ("response", "request", "metadata"))
     common = {"WARC_Target_URI": url, "WARC_Date": date}
-    parts = urlsplit(url) if url and "[" not in url else None
-    ask = f"GET {parts.path or '/'} HTTP/1.1\r\nHost: {parts.netloc}\r\n\r\n" if parts else "GET / HTTP/1.1\r\n\r\n"
+    try:
+        parts = urlsplit(url or "")
+    except ValueError:  # a host that no server can have
+        parts = urlsplit("")
+    ask = f"GET {parts.path or '/'} HTTP/1.1\r\nHost: {parts.netloc}\r\n\r\n"
     notes = {"page-id": page_id, "payload-length": len(payload), "refers-to-page": refers_to}
     notes_block = "".join(f"{k}: {v}\r\n" for k, v in notes.items() if v is not None).encode()
     kind, block = ("response", HTTP + payload) if refers_to is None else ("revisit", HTTP)
