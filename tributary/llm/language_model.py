@@ -1,15 +1,22 @@
 """Score texts with a hashed maximum-entropy language model whose softmax is factored by word class.
 
-The probability of a word is that of its class after the three words before it, times the word's share
-within the class. The most frequent words are classes of their own; others are classed by their ending.
-The class model has hashed n-gram and skip features and is fitted by gradient steps that Spark tasks
-compute over the counts of all contexts in the training documents. Word counts are exact: documents are
+A word is reached through four choices among 16 each: first its class, which its ending gives, then ever
+smaller groups within the class, which its hash gives. Each choice is a softmax that starts from the words'
+counts and adds the weights of hashed features: the word before, the one before that with one skipped, and
+both together, each crossed with the group reached so far. So the words before decide the class and also the
+word within it. Words that share a last group split it by their counts. Without any weights the model is the
+smoothed word counts themselves.
+
+The weights are fitted by gradient steps over all training documents. Spark tasks add up what was seen and
+what the model expected, a tree of tasks adds up their tables, and each weight moves by the difference
+against its own counts. The table of weights grows with the vocabulary, up to `MAX_ROWS`. Word counts are exact: documents are
 kept in blocks of numbered words, each block asks for the counts of its distinct words once, and the
 answers come from buckets of the vocabulary, so no task holds the whole of it.
 
 Words lie between ASCII white space, with A-Z in lower case; each text ends with one end token. Documents
 whose key's crc32 is divisible by 10 are held out. A null or empty text is the end token alone. Without
-training documents every count is zero and every word is as likely as any other.
+training documents every count is zero and every word is as likely as any other. No rows give none, and
+repeated rows each have their score.
 """
 
 from __future__ import annotations
@@ -21,24 +28,33 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark import TaskContext
+from pyspark.core.broadcast import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tributary.llm.common import byte_words, remainder, stored, table, text_slices
 
-#: Word classes: the most frequent words, then endings.
-TOP_WORDS, ENDINGS = 16, 16
-CLASSES = TOP_WORDS + ENDINGS
-CONTEXTS = CLASSES**3
-FEATURES = 1 << 12
+#: Choices that lead to a word, and the number of groups in each; the first is the word's class.
+CHOICES, GROUPS = 4, 16
+LEAVES = GROUPS**CHOICES
+#: Most rows of weights (one for a feature in a group): 16 MB that every task holds.
+MAX_ROWS = 1 << 18
+#: Training words whose gradients one task adds up before it sends them, about.
+TASK_WORDS = 1 << 24
+#: Tables that one task of the tree adds up, at most.
+FAN_IN = 32
 #: Words in a block, about.
 BLOCK_WORDS = 1 << 20
 #: Distinct words of all blocks that one bucket of the vocabulary answers for, about.
 BUCKET_WORDS = 2_000_000
 SLICES = 8
-STEPS = 30
+STEPS = 2
+#: Added to a weight's counts, so that what was seen once or twice moves it less.
+CAUTION = 1.0
 SMOOTHING = 0.1
 END = b""
+#: Odd numbers that spread hashes.
+SPREAD, CROSS = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 
 
 def _pack(values: np.ndarray) -> pa.Array:
@@ -55,7 +71,7 @@ def number_words(docs: DataFrame) -> DataFrame:
         def block() -> pa.RecordBatch:
             forms = list(known)
             hashes = np.array([xxhash.xxh64_intdigest(w) for w in forms], np.uint64)
-            endings = np.array([zlib.crc32(w[-2:]) % ENDINGS for w in forms], np.uint8)
+            endings = np.array([zlib.crc32(w[-2:]) % GROUPS for w in forms], np.uint8)
             all_keys = pa.concat_arrays(keys)
             columns = [pa.array([part << 32 | made], pa.int64()), pa.ListArray.from_arrays(pa.array([0, len(all_keys)], pa.int32()), all_keys),
                        _pack(np.concatenate(held)), _pack(np.array(sizes, np.int64)), _pack(np.concatenate(words)), _pack(hashes), _pack(endings), pa.array([len(forms)], pa.int64())]
@@ -87,6 +103,12 @@ def _array(row: dict, name: str, kind: type) -> np.ndarray:
     return np.frombuffer(row[name], kind)
 
 
+def _leaves(row: dict) -> np.ndarray:
+    """The last group of each distinct word of a block: the digits of its number are the choices that lead there."""
+    inner = LEAVES // GROUPS
+    return _array(row, "endings", np.uint8).astype(np.int64) * inner + (_array(row, "hashes", np.uint64) % np.uint64(inner)).astype(np.int64)
+
+
 def _training(row: dict) -> np.ndarray:
     """Which words of a block belong to training documents."""
     return np.repeat(_array(row, "held", np.uint8) == 0, _array(row, "sizes", np.int64))
@@ -114,114 +136,122 @@ def word_counts(blocks: DataFrame) -> DataFrame:
         endings = np.concatenate([_array(r, "endings", np.uint8) for r in rows])[first]
         counts = np.bincount(at, np.concatenate([_array(r, "own", np.int64) for r in rows]), len(hashes)).astype(np.int64)
         ends = np.cumsum([0] + [len(r["hashes"]) // 8 for r in rows])
-        top = np.argsort(-counts, kind="stable")[:TOP_WORDS]
-        top = [{"n": int(counts[i]), "hash": int(hashes[i].view(np.int64)), "ending": int(endings[i])} for i in top if counts[i]]
-        sums = [np.bincount(endings, w, ENDINGS).astype(np.int64).tolist() for w in (counts, counts > 0)]
+        leaves = _leaves({"endings": endings, "hashes": hashes})
+        sums = [np.bincount(leaves, w, LEAVES).astype(np.int64) for w in (counts, counts > 0)]
         out = {"bucket": [rows[0]["bucket"]] * (len(rows) + 1), "block": [*(r["block"] for r in rows), -1],
                "counts": [*(counts[at[a:b]].tobytes() for a, b in zip(ends, ends[1:])), b""],
-               "words": [None] * len(rows) + [sums[0]], "distinct": [None] * len(rows) + [sums[1]], "top": [None] * len(rows) + [top]}
-        kind = pa.list_(pa.struct([("n", pa.int64()), ("hash", pa.int64()), ("ending", pa.int32())]))
-        return pa.table(out, schema=pa.schema([("bucket", pa.int32()), ("block", pa.int64()), ("counts", pa.binary()), ("words", pa.list_(pa.int64())), ("distinct", pa.list_(pa.int64())), ("top", kind)]))
+               "words": [None] * len(rows) + [sums[0]], "distinct": [None] * len(rows) + [sums[1]]}
+        return pa.table(out, schema=pa.schema([("bucket", pa.int32()), ("block", pa.int64()), ("counts", pa.binary()), ("words", pa.list_(pa.int64())), ("distinct", pa.list_(pa.int64()))]))
 
     asked = blocks.select("block", "held", "sizes", "words", "hashes", "endings").mapInArrow(ask, "bucket int, block long, hashes binary, own binary, endings binary")
-    schema = "bucket int, block long, counts binary, words array<long>, distinct array<long>, top array<struct<n: long, hash: long, ending: int>>"
+    schema = "bucket int, block long, counts binary, words array<long>, distinct array<long>"
     return asked.groupBy("bucket").applyInArrow(answer, schema)
 
 
-class Classes:
-    """Class of each word, and each class's words and distinct words in training."""
+class Vocabulary:
+    """Training words by last group: their number, their distinct forms and the share of each choice."""
 
     def __init__(self, counts: DataFrame):
-        summed = counts.where("block = -1")
-        sums = summed.agg(*[F.coalesce(F.sum(F.col(c)[i]), F.lit(0)) for c in ("words", "distinct") for i in range(ENDINGS)]).first()
-        words, distinct = np.array(sums[:ENDINGS], np.float64), np.array(sums[ENDINGS:], np.float64)
-        self.total, self.vocabulary = int(words.sum()), int(distinct.sum())
-        top = summed.select(F.explode("top").alias("t")).select("t.*").orderBy(F.desc("n"), "hash").limit(TOP_WORDS).collect()
-        for r in top:
-            words[r.ending] -= r.n
-            distinct[r.ending] -= 1
-        self.top = np.array([r["hash"] for r in top], np.int64).view(np.uint64)
-        self.room = np.log10(words + SMOOTHING * (distinct + 1))
-
-    def of(self, row: dict) -> np.ndarray:
-        """The class of each distinct word of a block."""
-        found = _array(row, "endings", np.uint8).astype(np.int64) + TOP_WORDS
-        hashes = _array(row, "hashes", np.uint64)
-        for i, h in enumerate(self.top):
-            found[hashes == h] = i
-        return found
-
-
-def _contexts(row: dict, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The classes of a block's words, and the number of each one's context; texts begin after end tokens."""
-    own = classes[_array(row, "words", np.uint32)]
-    ends = np.cumsum(_array(row, "sizes", np.int64))
-    starts, end = np.concatenate([[0], ends[:-1]]), own[-1]
-    place = np.arange(len(own)) - np.repeat(starts, ends - starts)
-    context = np.zeros(len(own), np.int64)
-    for back in (3, 2, 1):
-        before = np.concatenate([np.full(min(back, len(own)), end), own[:-back]])
-        context = context * CLASSES + np.where(place >= back, before, end)
-    return own, context
-
-
-def features(contexts: np.ndarray) -> np.ndarray:
-    """Rows of the weights that a context adds up: none, each word back, the last two, and the last with one skipped."""
-    one, two, three = contexts % CLASSES, contexts // CLASSES % CLASSES, contexts // CLASSES**2
-    kinds = [0 * one, one, two, three, one * CLASSES + two, one * CLASSES + three]
-    return np.stack([(x * 2654435761 + kind * 40503 * 65537 >> 7) % FEATURES for kind, x in enumerate(kinds)], axis=1)
-
-
-def log_shares(weights: np.ndarray, contexts: np.ndarray) -> np.ndarray:
-    logits = weights[features(contexts)].sum(axis=1)
-    logits -= logits.max(axis=1, keepdims=True)
-    return logits - np.log(np.exp(logits).sum(axis=1, keepdims=True))
-
-
-def train(blocks: DataFrame, classes: Classes, steps: int = STEPS) -> np.ndarray:
-    """Weights (features x classes) fitted to the training words of all blocks."""
-    width = CONTEXTS * CLASSES // SLICES
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(CONTEXTS * CLASSES, np.int64)
-        for batch in batches:
-            for row in batch.to_pylist():
-                own, context = _contexts(row, classes.of(row))
-                counts += np.bincount((context * CLASSES + own)[_training(row)], minlength=len(counts))
-        for i in range(SLICES):
-            yield pa.RecordBatch.from_arrays([pa.array([i], pa.int32()), _pack(counts[i * width : (i + 1) * width])], names=["slice", "counts"])
+        words, distinct = np.zeros((2, LEAVES))
+        for name, into in (("words", words), ("distinct", distinct)):
+            each = counts.where("block = -1").select(F.posexplode(name).alias("leaf", "n")).where("n > 0")
+            sums = each.groupBy("leaf").agg(F.sum("n").alias("n")).toArrow()
+            into[sums["leaf"].to_numpy()] = sums["n"].to_numpy()
+        self.total, self.distinct = int(words.sum()), int(distinct.sum())
+        room = words + SMOOTHING * distinct
+        room[0] += SMOOTHING  # for all words that training lacks
+        self.room = np.log10(np.maximum(room, 1e-9))
+        self.choices = []
+        for depth in range(CHOICES):
+            groups = np.maximum(room.reshape(GROUPS ** (depth + 1), -1).sum(axis=1).reshape(-1, GROUPS), 1e-9)
+            self.choices.append(np.log(groups / groups.sum(axis=1, keepdims=True)).astype(np.float32))
+
+    def rows(self) -> int:
+        """Rows of weights: a power of two, four for each distinct word."""
+        return min(MAX_ROWS, 1 << (4 * self.distinct + 1023).bit_length())
+
+
+def _features(row: dict) -> np.ndarray:
+    """Hashes of what stands before each word of a block: the last word, the one before it, and both; texts begin after end tokens."""
+    own, sizes = _array(row, "hashes", np.uint64)[_array(row, "words", np.uint32)], _array(row, "sizes", np.int64)
+    place = np.arange(len(own)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    one, two = (np.where(place >= back, np.roll(own, back), np.uint64(xxhash.xxh64_intdigest(END))) for back in (1, 2))
+    return np.stack([one * np.uint64(3), (two * SPREAD ^ two >> np.uint64(29)) * np.uint64(5), (one * SPREAD + two) * SPREAD * np.uint64(7)], axis=1)
+
+
+def choose(weights: np.ndarray, choices: list[np.ndarray], leaves: np.ndarray, features: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """For each choice on the way to the words: the features' rows, the group taken, every group's share and the log of the taken one's."""
+    shift = np.uint64(65 - len(weights).bit_length())
+    for depth, start in enumerate(choices):
+        rest = GROUPS ** (CHOICES - depth - 1)
+        node, taken = leaves // (rest * GROUPS), leaves // rest % GROUPS
+        rows = ((features ^ ((node + GROUPS**depth).astype(np.uint64) * CROSS)[:, None]) * SPREAD >> shift).astype(np.int64)
+        logits = start[node]
+        for column in rows.T:
+            logits += weights.take(column, axis=0)
+        own = logits.ravel()[np.arange(0, logits.size, GROUPS) + taken]
+        shares = np.exp(logits, out=logits)
+        total = np.einsum("ij->i", shares)
+        shares /= total[:, None]
+        yield rows, taken, shares, own - np.log(total)
+
+
+def _pieces(size: int, step: int = 1 << 14) -> list[slice]:
+    return [slice(i, i + step) for i in range(0, size, step)]
+
+
+def _add_up(tables: DataFrame, tasks: int) -> DataFrame:
+    """Sum of the tables of all tasks, slice by slice; no task adds up more than `FAN_IN` of them."""
 
     def add(key: tuple, parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(width, np.int64)
+        total = np.zeros(1)
         for batch in parts:
             for x in batch.column("counts"):
-                total += np.frombuffer(x.as_buffer(), np.int64)
-        yield pa.RecordBatch.from_arrays([pa.array([key[0].as_py()], pa.int32()), _pack(total)], names=["slice", "counts"])
-
-    schema = "slice int, counts binary"
-    counted = blocks.select("held", "sizes", "words", "hashes", "endings").mapInArrow(count, schema)
-    slices = stored(counted.groupBy("slice").applyInArrow(add, schema), "contexts")
-
-    weights = np.zeros((FEATURES, CLASSES))
-    mean, spread = np.zeros_like(weights), np.zeros_like(weights)
-    for step in range(1, steps + 1):
+                total = total + np.frombuffer(x.as_buffer(), np.float32)
+        yield pa.RecordBatch.from_arrays([pa.array([k.as_py()], pa.int32()) for k in key] + [_pack(total.astype(np.float32))], names=["slice", "task", "counts"])
+
+    while tasks > 1:
+        tasks = -(-tasks // FAN_IN)
+        tables = tables.withColumn("task", F.col("task") % tasks).groupBy("slice", "task").applyInArrow(add, tables.schema)
+    return tables
+
+
+def train(blocks: DataFrame, vocabulary: Vocabulary, steps: int = STEPS) -> np.ndarray:
+    """Weights (rows x groups) fitted to the training words of all blocks."""
+    context = blocks.sparkSession.sparkContext
+    tasks = max(context.defaultParallelism, vocabulary.total // TASK_WORDS + 1)
+    parts = blocks.select("held", "sizes", "words", "hashes", "endings").coalesce(tasks)
+    weights, choices = np.zeros((vocabulary.rows(), GROUPS), np.float32), vocabulary.choices
+    for _ in range(steps):
+        sent = context.broadcast(weights)
+
+        def compare(batches: Iterator[pa.RecordBatch], sent: Broadcast = sent) -> Iterator[pa.RecordBatch]:
+            seen, expected = np.zeros((2, sent.value.size), np.float32)
+            for batch in batches:
+                for row in batch.to_pylist():
+                    mine = _training(row)
+                    leaves, features = _leaves(row)[_array(row, "words", np.uint32)[mine]], _features(row)[mine]
+                    for piece in _pieces(len(leaves)):
+                        for rows, taken, shares, _ in choose(sent.value, choices, leaves[piece], features[piece]):
+                            for column in rows.T * GROUPS:
+                                np.add.at(seen, column + taken, np.ones(len(taken), np.float32))
+                                np.add.at(expected, (column[:, None] + np.arange(GROUPS)).ravel(), shares.ravel())
+            for i, (a, b) in enumerate(zip(np.split(seen, SLICES), np.split(expected, SLICES))):
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([i], pa.int32()), pa.array([TaskContext.get().partitionId()], pa.int32()), _pack(np.stack([a, b]).ravel())], names=["slice", "task", "counts"]
+                )
 
-        def gradient(batches: Iterator[pa.RecordBatch], weights: np.ndarray = weights) -> Iterator[pa.RecordBatch]:
+        def move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for row in batch.to_pylist():
-                    seen = _array(row, "counts", np.int64).reshape(-1, CLASSES)
-                    met = np.flatnonzero(seen.any(axis=1))
-                    contexts, seen = met + row["slice"] * (CONTEXTS // SLICES), seen[met]
-                    miss = seen - seen.sum(axis=1, keepdims=True) * np.exp(log_shares(weights, contexts))
-                    cells = (features(contexts)[:, :, None] * CLASSES + np.arange(CLASSES)).ravel()
-                    each = np.broadcast_to(miss[:, None], (*miss.shape[:1], 6, CLASSES)).ravel()
-                    out = np.bincount(cells, each, weights.size)
-                    yield pa.RecordBatch.from_arrays([pa.array([row["slice"]], pa.int32()), _pack(out)], names=["slice", "counts"])
-
-        parts = slices.mapInArrow(gradient, schema).collect()  # one small matrix a slice
-        slope = sum(np.frombuffer(r.counts, np.float64).reshape(weights.shape) for r in parts) / max(classes.total, 1)
-        mean, spread = 0.8 * mean + 0.2 * slope, 0.95 * spread + 0.05 * slope**2
-        weights = weights + 0.3 * (mean / (1 - 0.8**step)) / (np.sqrt(spread / (1 - 0.95**step)) + 1e-6) / np.sqrt(step)
+                    seen, expected = _array(row, "counts", np.float32).reshape(2, -1)
+                    yield pa.RecordBatch.from_arrays([pa.array([row["slice"]], pa.int32()), _pack((seen - expected) / ((seen + expected) / 2 + np.float32(CAUTION)))], names=["slice", "counts"])
+
+        summed = _add_up(parts.mapInArrow(compare, "slice int, task int, counts binary"), tasks)
+        moves = sorted(summed.mapInArrow(move, "slice int, counts binary").collect())  # one piece of the table of weights a slice
+        if moves:
+            weights = weights + np.concatenate([np.frombuffer(r.counts, np.float32) for r in moves]).reshape(weights.shape) / np.float32(steps**0.5)
+        sent.unpersist()
     return weights
 
 
@@ -231,28 +261,28 @@ def score_documents(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     kind = rows.schema["key"].dataType.simpleString()
     blocks = stored(number_words(rows), "numbered-words")
     counts = stored(word_counts(blocks), "word-counts")
-    classes = Classes(counts)
-    shares = (log_shares(train(blocks, classes), np.arange(CONTEXTS)) / np.log(10)).astype(np.float32)
-    sent = docs.sparkSession.sparkContext.broadcast(shares)
+    vocabulary = Vocabulary(counts)
+    sent = docs.sparkSession.sparkContext.broadcast(train(blocks, vocabulary))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        buckets_total = np.log10(classes.total + SMOOTHING * (classes.vocabulary + 1))
+        everything = np.log10(vocabulary.total + SMOOTHING * (vocabulary.distinct + 1))
         for batch in batches:
             for i, row in enumerate(batch.drop_columns(["keys"]).to_pylist()):
                 hashes, numbers = _array(row, "hashes", np.uint64), _array(row, "words", np.uint32)
                 found = np.zeros(len(hashes))
                 for part in row["answers"]:
                     found[hashes % np.uint64(len(row["answers"])) == part["bucket"]] = np.frombuffer(part["counts"], np.int64)
-                kinds = classes.of(row)
-                own, context = _contexts(row, kinds)
+                leaves = np.where(found > 0, _leaves(row), 0)
                 logs = np.log10(found + SMOOTHING)
-                within = np.where(kinds < TOP_WORDS, 0, logs - classes.room[np.maximum(kinds - TOP_WORDS, 0)])
+                scores, features = (logs - vocabulary.room[leaves])[numbers], _features(row)
+                for piece in _pieces(len(numbers)):
+                    scores[piece] += sum(x[-1] for x in choose(sent.value, vocabulary.choices, leaves[numbers[piece]], features[piece])) / np.log(10)
                 sizes = _array(row, "sizes", np.int64)
                 starts = np.cumsum(sizes) - sizes
-                total = [np.add.reduceat(x, starts) for x in (found[numbers] > 0, logs[numbers] - buckets_total, within[numbers] + sent.value[context, own])]
+                total = [np.add.reduceat(x, starts) for x in (found[numbers] > 0, logs[numbers] - everything, scores)]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("keys")[i].values, pa.array(_array(row, "held", np.uint8) == 1), pa.array(sizes), pa.array(total[0].astype(np.int64)),
-                     pa.array(np.full(len(sizes), classes.total)), pa.array(total[1]), pa.array(total[2].astype(np.float64))],
+                     pa.array(np.full(len(sizes), vocabulary.total)), pa.array(total[1]), pa.array(total[2].astype(np.float64))],
                     names=["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"],
                 )
 
