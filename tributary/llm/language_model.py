@@ -9,7 +9,10 @@ smoothed word counts themselves.
 
 The weights are fitted by gradient steps over all training documents. Spark tasks add up what was seen and
 what the model expected, a tree of tasks adds up their tables, and each weight moves by the difference
-against its own counts. The table of weights grows with the vocabulary, up to `MAX_ROWS`. Word counts are exact: documents are
+against its own counts. Before the first step the expected shares depend on the group alone, so counting is
+enough there. The table of weights grows with the vocabulary, up to `MAX_ROWS`. Words are taken in the order
+of their groups, and neighbouring groups have their weights close together: so a task works on a small part of
+the table at a time, which stays in the processor's cache. Word counts are exact: documents are
 kept in blocks of numbered words, each block asks for the counts of its distinct words once, and the
 answers come from buckets of the vocabulary, so no task holds the whole of it.
 
@@ -26,19 +29,22 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark import TaskContext
 from pyspark.core.broadcast import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tributary.llm.common import byte_words, remainder, stored, table, text_slices
+from tributary.llm.common import remainder, stored, table, text_slices
 
 #: Choices that lead to a word, and the number of groups in each; the first is the word's class.
 CHOICES, GROUPS = 4, 16
 LEAVES = GROUPS**CHOICES
 #: Most rows of weights (one for a feature in a group): 16 MB that every task holds.
 MAX_ROWS = 1 << 18
+#: Rows that neighbouring groups share, at least: enough to keep their features apart, few enough for a cache.
+STRETCH = 1 << 13
 #: Training words whose gradients one task adds up before it sends them, about.
 TASK_WORDS = 1 << 24
 #: Tables that one task of the tree adds up, at most.
@@ -47,6 +53,8 @@ FAN_IN = 32
 BLOCK_WORDS = 1 << 20
 #: Distinct words of all blocks that one bucket of the vocabulary answers for, about.
 BUCKET_WORDS = 2_000_000
+#: Words counted at once before the first step.
+COUNTED = 1 << 18
 SLICES = 8
 STEPS = 2
 #: Added to a weight's counts, so that what was seen once or twice moves it less.
@@ -61,35 +69,40 @@ def _pack(values: np.ndarray) -> pa.Array:
     return pa.array([values.tobytes()], pa.binary())
 
 
+def _tokens(texts: pa.Array) -> pa.Array:
+    """Each text's words between ASCII white space, with A-Z in lower case, and an empty one as its end."""
+    plain = pc.ascii_trim_whitespace(pc.ascii_lower(texts))  # before the cast: lowering a cast slice reads the wrong bytes
+    plain = pc.fill_null(plain.cast(pa.large_string()), "")
+    return pc.ascii_split_whitespace(pc.if_else(pc.equal(plain, ""), plain, pc.binary_join_element_wise(plain, *pa.array(["", " "], pa.large_string()))))
+
+
 def number_words(docs: DataFrame) -> DataFrame:
     """Blocks of documents (key, text, held_out): their words as numbers, and the hash and ending of each distinct word."""
 
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, made = TaskContext.get().partitionId(), 0
-        keys, held, words, sizes, known = [], [], [], [], {}
+        keys, held, words, sizes = [], [], [], []
 
         def block() -> pa.RecordBatch:
-            forms = list(known)
+            numbered = pa.concat_arrays(words).dictionary_encode()
+            forms = numbered.dictionary.cast(pa.large_binary()).to_pylist()
             hashes = np.array([xxhash.xxh64_intdigest(w) for w in forms], np.uint64)
             endings = np.array([zlib.crc32(w[-2:]) % GROUPS for w in forms], np.uint8)
             all_keys = pa.concat_arrays(keys)
             columns = [pa.array([part << 32 | made], pa.int64()), pa.ListArray.from_arrays(pa.array([0, len(all_keys)], pa.int32()), all_keys),
-                       _pack(np.concatenate(held)), _pack(np.array(sizes, np.int64)), _pack(np.concatenate(words)), _pack(hashes), _pack(endings), pa.array([len(forms)], pa.int64())]
+                       _pack(np.concatenate(held)), _pack(np.concatenate(sizes)), _pack(numbered.indices.to_numpy().astype(np.uint32)), _pack(hashes), _pack(endings), pa.array([len(forms)], pa.int64())]
             return pa.RecordBatch.from_arrays(columns, names=["block", "keys", "held", "sizes", "words", "hashes", "endings", "distinct"])
 
         for batch in text_slices(batches, "text"):
             keys.append(batch.column("key"))
             held.append(batch.column("held_out").to_numpy(zero_copy_only=False).astype(np.uint8))
-            for text in batch.column("text"):
-                tokens = [*byte_words(text.as_py()), END]
-                for w in set(tokens).difference(known):
-                    known[w] = len(known)
-                words.append(np.fromiter(map(known.__getitem__, tokens), np.uint32, len(tokens)))
-                sizes.append(len(tokens))
+            tokens = _tokens(batch.column("text"))
+            words.append(tokens.flatten())
+            sizes.append(np.diff(tokens.offsets).astype(np.int64))
             if sum(map(len, words)) >= BLOCK_WORDS:
                 yield block()
                 made += 1
-                keys, held, words, sizes, known = [], [], [], [], {}
+                keys, held, words, sizes = [], [], [], []
         if keys:
             yield block()
 
@@ -103,6 +116,13 @@ def _array(row: dict, name: str, kind: type) -> np.ndarray:
     return np.frombuffer(row[name], kind)
 
 
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """One block after the other: a batch may hold many."""
+    for batch in batches:
+        for i in range(batch.num_rows):
+            yield batch.slice(i, 1).to_pylist()[0]
+
+
 def _leaves(row: dict) -> np.ndarray:
     """The last group of each distinct word of a block: the digits of its number are the choices that lead there."""
     inner = LEAVES // GROUPS
@@ -119,16 +139,15 @@ def word_counts(blocks: DataFrame) -> DataFrame:
     buckets = int((blocks.agg(F.sum("distinct")).first()[0] or 0) // BUCKET_WORDS) + 1
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                hashes, endings = _array(row, "hashes", np.uint64), _array(row, "endings", np.uint8)
-                own = np.bincount(_array(row, "words", np.uint32)[_training(row)], minlength=len(hashes))
-                for b in range(buckets):
-                    mine = hashes % np.uint64(buckets) == b
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([b], pa.int32()), pa.array([row["block"]], pa.int64()), _pack(hashes[mine]), _pack(own[mine]), _pack(endings[mine])],
-                        names=["bucket", "block", "hashes", "own", "endings"],
-                    )
+        for row in _blocks(batches):
+            hashes, endings = _array(row, "hashes", np.uint64), _array(row, "endings", np.uint8)
+            own = np.bincount(_array(row, "words", np.uint32)[_training(row)], minlength=len(hashes))
+            for b in range(buckets):
+                mine = hashes % np.uint64(buckets) == b
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([b], pa.int32()), pa.array([row["block"]], pa.int64()), _pack(hashes[mine]), _pack(own[mine]), _pack(endings[mine])],
+                    names=["bucket", "block", "hashes", "own", "endings"],
+                )
 
     def answer(group: pa.Table) -> pa.Table:
         rows = group.to_pylist()
@@ -174,41 +193,92 @@ class Vocabulary:
 def _features(row: dict) -> np.ndarray:
     """Hashes of what stands before each word of a block: the last word, the one before it, and both; texts begin after end tokens."""
     own, sizes = _array(row, "hashes", np.uint64)[_array(row, "words", np.uint32)], _array(row, "sizes", np.int64)
-    place = np.arange(len(own)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    one, two = (np.where(place >= back, np.roll(own, back), np.uint64(xxhash.xxh64_intdigest(END))) for back in (1, 2))
-    return np.stack([one * np.uint64(3), (two * SPREAD ^ two >> np.uint64(29)) * np.uint64(5), (one * SPREAD + two) * SPREAD * np.uint64(7)], axis=1)
+    starts = np.cumsum(sizes) - sizes
+    one, two = np.roll(own, 1), np.roll(own, 2)
+    one[starts] = two[starts] = two[starts[sizes > 1] + 1] = np.uint64(xxhash.xxh64_intdigest(END))
+    return np.stack([one * np.uint64(3), (two * SPREAD ^ two >> np.uint64(29)) * np.uint64(5), (one * SPREAD + two) * SPREAD * np.uint64(7)])
 
 
-def choose(weights: np.ndarray, choices: list[np.ndarray], leaves: np.ndarray, features: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-    """For each choice on the way to the words: the features' rows, the group taken, every group's share and the log of the taken one's."""
-    shift = np.uint64(65 - len(weights).bit_length())
-    for depth, start in enumerate(choices):
-        rest = GROUPS ** (CHOICES - depth - 1)
+def _by_group(leaves: np.ndarray) -> np.ndarray:
+    """The order of words by their last group."""
+    return np.argsort(leaves.astype(np.uint16), kind="stable")
+
+
+def _stretches(size: int, depth: int) -> int:
+    """Equal parts of a table of `size` rows that the groups of a depth are dealt over, in their order."""
+    return min(GROUPS**depth, max(1, size // STRETCH))
+
+
+def _steps_to(size: int, leaves: np.ndarray, features: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """For each choice on the way to the words: the group reached so far, the one taken from there, and the features' rows."""
+    for depth in range(CHOICES):
+        rest, stretches = GROUPS ** (CHOICES - depth - 1), _stretches(size, depth)
         node, taken = leaves // (rest * GROUPS), leaves // rest % GROUPS
-        rows = ((features ^ ((node + GROUPS**depth).astype(np.uint64) * CROSS)[:, None]) * SPREAD >> shift).astype(np.int64)
-        logits = start[node]
-        for column in rows.T:
+        length = size // stretches
+        codes = (features ^ (node + GROUPS**depth).astype(np.uint64) * CROSS) * SPREAD >> np.uint64(65 - length.bit_length())
+        yield node, taken, codes.view(np.int64) + node // (GROUPS**depth // stretches) * length
+
+
+def choose(weights: np.ndarray, choices: list[np.ndarray], leaves: np.ndarray, features: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """For each choice on the way to the words: the features' rows, every group's share and the log of the taken one's."""
+    for start, (node, taken, rows) in zip(choices, _steps_to(len(weights), leaves, features)):
+        logits = start.take(node, axis=0)
+        for column in rows:
             logits += weights.take(column, axis=0)
         own = logits.ravel()[np.arange(0, logits.size, GROUPS) + taken]
         shares = np.exp(logits, out=logits)
         total = np.einsum("ij->i", shares)
         shares /= total[:, None]
-        yield rows, taken, shares, own - np.log(total)
+        yield rows, shares, own - np.log(total)
 
 
-def _pieces(size: int, step: int = 1 << 14) -> list[slice]:
+def _pieces(size: int, step: int = 1 << 13) -> list[slice]:
     return [slice(i, i + step) for i in range(0, size, step)]
 
 
+def add_counts(seen: np.ndarray, expected: np.ndarray, choices: list[np.ndarray], leaves: np.ndarray, features: np.ndarray) -> None:
+    """Add what was seen, and what a model without weights expects, for words in the order of their groups."""
+    size = len(seen)
+    for depth, (start, (node, taken, rows)) in enumerate(zip(choices, _steps_to(size, leaves, features))):
+        stretches = _stretches(size, depth)
+        groups, length = GROUPS**depth // stretches, size // stretches
+        ends = np.searchsorted(node, np.arange(stretches + 1) * groups)
+        for i, (a, b) in enumerate(zip(ends, ends[1:])):
+            if a < b:
+                own, part = rows[:, a:b] - i * length, slice(i * length, (i + 1) * length)
+                seen[part] += np.bincount((own * GROUPS + taken[a:b]).ravel(), minlength=length * GROUPS).reshape(length, GROUPS)
+                met = np.bincount(((node[a:b] - i * groups) * length + own).ravel(), minlength=groups * length).reshape(groups, length)
+                expected[part] += met.T.astype(np.float32) @ np.exp(start[i * groups : (i + 1) * groups])
+
+
+def add_expected(expected: np.ndarray, weights: np.ndarray, choices: list[np.ndarray], leaves: np.ndarray, features: np.ndarray) -> None:
+    """Add what the model expects for words in the order of their groups."""
+    pairs = expected.ravel().view(np.complex64)  # numpy adds two numbers at once as a complex one
+    places = np.arange(GROUPS // 2)
+    for piece in _pieces(len(leaves)):
+        for rows, shares, _ in choose(weights, choices, leaves[piece], features[:, piece]):
+            for column in rows * len(places):
+                np.add.at(pairs, (column[:, None] + places).ravel(), shares.ravel().view(np.complex64))
+
+
+def _pack_sums(sums: np.ndarray) -> pa.Array:
+    """Sums as half-precision roots: a quarter of the room of two floats, and exact to a thousandth up to four billion."""
+    return _pack(np.sqrt(sums).astype(np.float16))
+
+
+def _unpack_sums(packed: bytes | pa.Buffer) -> np.ndarray:
+    return np.square(np.frombuffer(packed, np.float16).astype(np.float32))
+
+
 def _add_up(tables: DataFrame, tasks: int) -> DataFrame:
     """Sum of the tables of all tasks, slice by slice; no task adds up more than `FAN_IN` of them."""
 
     def add(key: tuple, parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(1)
+        total = np.zeros(1, np.float32)
         for batch in parts:
             for x in batch.column("counts"):
-                total = total + np.frombuffer(x.as_buffer(), np.float32)
-        yield pa.RecordBatch.from_arrays([pa.array([k.as_py()], pa.int32()) for k in key] + [_pack(total.astype(np.float32))], names=["slice", "task", "counts"])
+                total = total + _unpack_sums(x.as_buffer())
+        yield pa.RecordBatch.from_arrays([pa.array([k.as_py()], pa.int32()) for k in key] + [_pack_sums(total)], names=["slice", "task", "counts"])
 
     while tasks > 1:
         tasks = -(-tasks // FAN_IN)
@@ -216,41 +286,43 @@ def _add_up(tables: DataFrame, tasks: int) -> DataFrame:
     return tables
 
 
+def _own(values: np.ndarray) -> np.ndarray:
+    """The same numbers with numpy's own type object: arrays that were sent lack it, and adding them up takes ten times as long."""
+    return values.view(np.float32)
+
+
 def train(blocks: DataFrame, vocabulary: Vocabulary, steps: int = STEPS) -> np.ndarray:
     """Weights (rows x groups) fitted to the training words of all blocks."""
     context = blocks.sparkSession.sparkContext
     tasks = max(context.defaultParallelism, vocabulary.total // TASK_WORDS + 1)
     parts = blocks.select("held", "sizes", "words", "hashes", "endings").coalesce(tasks)
-    weights, choices = np.zeros((vocabulary.rows(), GROUPS), np.float32), vocabulary.choices
-    for _ in range(steps):
+    weights, choices, seen = np.zeros((vocabulary.rows(), GROUPS), np.float32), vocabulary.choices, None
+    for step in range(steps):
         sent = context.broadcast(weights)
 
-        def compare(batches: Iterator[pa.RecordBatch], sent: Broadcast = sent) -> Iterator[pa.RecordBatch]:
-            seen, expected = np.zeros((2, sent.value.size), np.float32)
-            for batch in batches:
-                for row in batch.to_pylist():
-                    mine = _training(row)
-                    leaves, features = _leaves(row)[_array(row, "words", np.uint32)[mine]], _features(row)[mine]
-                    for piece in _pieces(len(leaves)):
-                        for rows, taken, shares, _ in choose(sent.value, choices, leaves[piece], features[piece]):
-                            for column in rows.T * GROUPS:
-                                np.add.at(seen, column + taken, np.ones(len(taken), np.float32))
-                                np.add.at(expected, (column[:, None] + np.arange(GROUPS)).ravel(), shares.ravel())
-            for i, (a, b) in enumerate(zip(np.split(seen, SLICES), np.split(expected, SLICES))):
+        def compare(batches: Iterator[pa.RecordBatch], sent: Broadcast = sent, first: bool = step == 0) -> Iterator[pa.RecordBatch]:
+            weights, starts = _own(sent.value), [_own(x) for x in choices]
+            sums = np.zeros((1 + first, *weights.shape), np.float32)
+            for row in _blocks(batches):
+                mine = np.flatnonzero(_training(row))
+                leaves = _leaves(row)[_array(row, "words", np.uint32)[mine]]
+                order = _by_group(leaves)
+                leaves, features = leaves[order], _features(row)[:, mine[order]]
+                if first:
+                    for piece in _pieces(len(leaves), COUNTED):
+                        add_counts(*sums, starts, leaves[piece], features[:, piece])
+                else:
+                    add_expected(sums[0], weights, starts, leaves, features)
+            for i, part in enumerate(np.split(sums, SLICES, axis=1)):
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([i], pa.int32()), pa.array([TaskContext.get().partitionId()], pa.int32()), _pack(np.stack([a, b]).ravel())], names=["slice", "task", "counts"]
+                    [pa.array([i], pa.int32()), pa.array([TaskContext.get().partitionId()], pa.int32()), _pack_sums(part)], names=["slice", "task", "counts"]
                 )
 
-        def move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for row in batch.to_pylist():
-                    seen, expected = _array(row, "counts", np.float32).reshape(2, -1)
-                    yield pa.RecordBatch.from_arrays([pa.array([row["slice"]], pa.int32()), _pack((seen - expected) / ((seen + expected) / 2 + np.float32(CAUTION)))], names=["slice", "counts"])
-
-        summed = _add_up(parts.mapInArrow(compare, "slice int, task int, counts binary"), tasks)
-        moves = sorted(summed.mapInArrow(move, "slice int, counts binary").collect())  # one piece of the table of weights a slice
-        if moves:
-            weights = weights + np.concatenate([np.frombuffer(r.counts, np.float32) for r in moves]).reshape(weights.shape) / np.float32(steps**0.5)
+        summed = sorted(_add_up(parts.mapInArrow(compare, "slice int, task int, counts binary"), tasks).collect())  # one piece of the table a slice
+        if summed:
+            *first, expected = np.concatenate([_unpack_sums(r.counts).reshape(-1, len(weights) // SLICES, GROUPS) for r in summed], axis=1)
+            seen = first[0] if first else seen
+            weights = weights + (seen - expected) / ((seen + expected) / 2 + np.float32(CAUTION)) / np.float32(steps**0.5)
         sent.unpersist()
     return weights
 
@@ -265,9 +337,10 @@ def score_documents(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     sent = docs.sparkSession.sparkContext.broadcast(train(blocks, vocabulary))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        weights, choices = _own(sent.value), [_own(x) for x in vocabulary.choices]
         everything = np.log10(vocabulary.total + SMOOTHING * (vocabulary.distinct + 1))
         for batch in batches:
-            for i, row in enumerate(batch.drop_columns(["keys"]).to_pylist()):
+            for i, row in enumerate(_blocks([batch.drop_columns(["keys"])])):
                 hashes, numbers = _array(row, "hashes", np.uint64), _array(row, "words", np.uint32)
                 found = np.zeros(len(hashes))
                 for part in row["answers"]:
@@ -275,8 +348,10 @@ def score_documents(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
                 leaves = np.where(found > 0, _leaves(row), 0)
                 logs = np.log10(found + SMOOTHING)
                 scores, features = (logs - vocabulary.room[leaves])[numbers], _features(row)
+                order = _by_group(leaves[numbers])
                 for piece in _pieces(len(numbers)):
-                    scores[piece] += sum(x[-1] for x in choose(sent.value, vocabulary.choices, leaves[numbers[piece]], features[piece])) / np.log(10)
+                    some = order[piece]
+                    scores[some] += sum(x[-1] for x in choose(weights, choices, leaves[numbers[some]], features[:, some])) / np.log(10)
                 sizes = _array(row, "sizes", np.int64)
                 starts = np.cumsum(sizes) - sizes
                 total = [np.add.reduceat(x, starts) for x in (found[numbers] > 0, logs[numbers] - everything, scores)]
