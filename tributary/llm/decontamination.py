@@ -1,8 +1,8 @@
 """Find benchmark passages in documents, also reworded ones, by latent semantic retrieval.
 
 Passages are windows of `CELL`-word steps, as TF-IDF vectors over hashed words with weights counted over
-all documents. A randomised singular value decomposition, computed by Spark tasks over a bounded sample
-of windows and all benchmark items, gives the latent space. Every window of every document is compared
+all documents. A randomised singular value decomposition, computed by Spark tasks over the windows of all
+documents and all benchmark items, gives the latent space. Every window of every document is compared
 with the benchmark there; windows near an item are checked word by word: the longest common subsequence
 must hold most of the item's words, and a reworded copy must also hold the item's answer, its last sentence.
 Places with one of an item's rarest runs of words are checked in the same way, whatever their cosine: so a
@@ -36,8 +36,6 @@ CELL = 16
 STEPS = {1: 4, 2: 8}
 #: Words in a run that leads to an item by itself, and the number of such runs that an item has.
 RUN, RUNS = 5, 4
-#: Documents that the latent space is fitted on, about; all documents are searched.
-SAMPLE_DOCUMENTS = 1_000
 #: Benchmark text searched for at once; a larger benchmark is searched for in several passes.
 BLOCK_BYTES = 4 << 20
 #: Items that share one latent space, about: many more than its dimensions can't be told apart there.
@@ -91,49 +89,64 @@ def _windows(terms: np.ndarray, cells: int) -> list[np.ndarray]:
     return [terms[i : i + cells * CELL] for i in range(0, max(1, len(terms) - (cells - 1) * CELL), CELL)]
 
 
+def add_gram(out: np.ndarray, windows: np.ndarray, weights: np.ndarray, basis: np.ndarray) -> None:
+    """Add the Gram matrix of windows (a row of terms each), scaled to length one, times the basis to `out`.
+
+    A word of weight zero, the last term, fills up short windows.
+    """
+    ordered = np.sort(windows, axis=1)
+    own = weights[ordered]
+    fresh = np.ones(ordered.shape, bool)
+    fresh[:, 1:] = ordered[:, 1:] != ordered[:, :-1]
+    starts = np.flatnonzero(fresh)
+    times = np.diff(starts, append=ordered.size)  # a term that is repeated in its window counts with its square
+    squares = np.add.reduceat(own.ravel()[starts] ** 2 * times**2, np.searchsorted(starts, np.arange(len(ordered)) * ordered.shape[1]))
+    vectors = np.einsum("ij,ijk->ik", own, basis[ordered]) / np.maximum(squares, 1e-18)[:, None]
+    terms, row, value = ordered.ravel()[starts], starts // ordered.shape[1], own.ravel()[starts] * times
+    order = np.argsort(terms, kind="stable")
+    met, first = np.unique(terms[order], return_index=True)
+    out[met] += np.add.reduceat(vectors[row[order]] * value[order, None], first, axis=0)
+
+
+def _whole_windows(texts: list[np.ndarray], width: int) -> np.ndarray:
+    """All words of the texts in rows of `width`; none holds words of two texts."""
+    sizes = np.array([-(-len(t) // width) for t in texts], np.int64)
+    out = np.full((int(sizes.sum()), width), TERMS - 1, np.int32)
+    for t, at in zip(texts, np.cumsum(sizes) - sizes):
+        out.reshape(-1)[at * width : at * width + len(t)] = t
+    return out
+
+
 def latent_space(docs: DataFrame, items: list[np.ndarray], weights: np.ndarray, rank: int = RANK, text: str = "text") -> np.ndarray:
-    """Leading right singular vectors (terms x rank) of the sampled windows and the items, by two passes of randomised iteration.
+    """Leading right singular vectors (terms x rank) of all documents' windows and the items, by two passes of randomised iteration.
 
-    Items are repeated so that they carry as much weight as the sample: their directions are the ones searched.
+    Items are repeated so that they carry as much weight as the documents: their directions are the ones searched.
     """
-    rows = docs.count()
-    share = F.pmod(F.xxhash64(text), F.lit(1_000_000)) < int(1_000_000 * SAMPLE_DOCUMENTS / max(rows, 1))
-    sample = docs.select(F.col(text).alias("text")).where(share)
-    context = docs.sparkSession.sparkContext
-
-    def gram(windows: list[np.ndarray], basis: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Terms met in the windows, and their rows of the windows' Gram matrix times the basis."""
-        out = np.zeros_like(basis)
-        for w in windows:
-            if len(w):
-                terms, n = np.unique(w, return_counts=True)
-                row = weights[terms] * n
-                row = row / max(np.linalg.norm(row), 1e-9)
-                out[terms] += np.outer(row, row @ basis[terms])
-        met = np.flatnonzero(out.any(axis=1))
-        return met, out[met]
+    texts, context = docs.select(F.col(text).alias("text")), docs.sparkSession.sparkContext
 
     def times(basis: np.ndarray) -> np.ndarray:
         sent = context.broadcast(basis)
 
         def part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            known = _Terms()
+            known, out = _Terms(), np.zeros_like(sent.value)
             for batch in text_slices(batches, "text"):
-                windows = [w for t in batch.column("text") for w in _windows(_terms_of(known, t.as_py()), 3)[::3]]
-                met, values = gram(windows, sent.value)
-                yield pa.RecordBatch.from_arrays([pa.array(met, pa.int32()), pa.array(list(values), pa.list_(pa.float32()))], names=["term", "row"])
+                windows = _whole_windows([_terms_of(known, t.as_py()) for t in batch.column("text")], 3 * CELL)
+                for i in range(0, len(windows), 1024):
+                    add_gram(out, windows[i : i + 1024], weights, sent.value)
+            met = np.flatnonzero(out.any(axis=1))
+            yield pa.RecordBatch.from_arrays([pa.array(met, pa.int32()), pa.array(list(out[met]), pa.list_(pa.float32()))], names=["term", "row"])
 
-        each = sample.mapInArrow(part, "term int, row array<float>")
+        each = texts.mapInArrow(part, "term int, row array<float>")
         summed = each.groupBy("term").agg(F.array(*[F.sum(F.col("row")[i]).cast("float") for i in range(rank)]).alias("row"))
-        total = np.zeros_like(basis)
+        total, own = np.zeros((2, *basis.shape), np.float32)
         found = summed.toArrow()
         if found.num_rows:
-            rows_ = found.column("row").combine_chunks()
-            total[found.column("term").to_numpy()] = rows_.values.to_numpy().reshape(-1, rank)
-        met, own = gram(items, basis)
-        scale = np.linalg.norm(total) / max(np.linalg.norm(own), 1e-9)
-        total[met] += own * max(scale, 1)
-        return total
+            rows = found.column("row").combine_chunks()
+            total[found.column("term").to_numpy()] = rows.values.to_numpy().reshape(-1, rank)
+        for item in items:
+            if len(item):
+                add_gram(own, item[None], weights, basis)
+        return total + own * max(np.linalg.norm(total) / max(np.linalg.norm(own), 1e-9), 1)
 
     basis = np.random.default_rng(5).standard_normal((TERMS, rank)).astype(np.float32)
     for _ in range(2):
