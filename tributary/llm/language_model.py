@@ -26,6 +26,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -116,6 +117,18 @@ def _array(row: dict, name: str, kind: type) -> np.ndarray:
     return np.frombuffer(row[name], kind)
 
 
+@contextmanager
+def single_rows(spark: SparkSession) -> Iterator[None]:
+    """Jobs run inside hand rows to Python one by one: a block takes megabytes, and a task's usual batch would hold all of its blocks."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "1")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     """One block after the other: a batch may hold many."""
     for batch in batches:
@@ -332,9 +345,11 @@ def score_documents(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), (remainder(key, 10) == 0).alias("held_out"))
     kind = rows.schema["key"].dataType.simpleString()
     blocks = stored(number_words(rows), "numbered-words")
-    counts = stored(word_counts(blocks), "word-counts")
+    with single_rows(docs.sparkSession):
+        counts = stored(word_counts(blocks), "word-counts")
     vocabulary = Vocabulary(counts)
-    sent = docs.sparkSession.sparkContext.broadcast(train(blocks, vocabulary))
+    with single_rows(docs.sparkSession):
+        sent = docs.sparkSession.sparkContext.broadcast(train(blocks, vocabulary))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights, choices = _own(sent.value), [_own(x) for x in vocabulary.choices]
@@ -362,9 +377,11 @@ def score_documents(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
                 )
 
     answers = counts.where("block >= 0").groupBy("block").agg(F.collect_list(F.struct("bucket", "counts")).alias("answers"))
-    return blocks.join(answers, "block").select("keys", "held", "sizes", "words", "hashes", "endings", "answers").mapInArrow(
+    scored = blocks.join(answers, "block").select("keys", "held", "sizes", "words", "hashes", "endings", "answers").mapInArrow(
         score, f"doc_id {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     )
+    with single_rows(docs.sparkSession):
+        return stored(scored, "document-scores")
 
 
 def run_document_scores(spark: SparkSession, base: str) -> DataFrame:
