@@ -50,8 +50,8 @@ STRETCH = 1 << 13
 TASK_WORDS = 1 << 24
 #: Tables that one task of the tree adds up, at most.
 FAN_IN = 32
-#: Words in a block, about.
-BLOCK_WORDS = 1 << 20
+#: Words in a block, about; a task needs some 100 bytes for each.
+BLOCK_WORDS = 1 << 19
 #: Distinct words of all blocks that one bucket of the vocabulary answers for, about.
 BUCKET_WORDS = 2_000_000
 #: Words counted at once before the first step.
