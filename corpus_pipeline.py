@@ -14,20 +14,17 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tributary.llm.common import stored, table
 from tributary.llm.decontamination import without_benchmark_text
-from tributary.llm.language_id import UNDETERMINED, identify_languages, train_language_model
+from tributary.llm.language_id import train_language_model, with_known_language
 from tributary.llm.packing import pack
 from tributary.llm.secret_scan import without_secrets
 from tributary.llm.simhash import without_near_copies
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
-    found = identify_languages(docs, train_language_model(docs), row)
-    return found.where(F.col("lang_pred") != UNDETERMINED).select("key.*")
+    return with_known_language(docs, train_language_model(docs))
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -182,6 +182,18 @@ def identify_languages(docs: DataFrame, model: LanguageModel, key: str | Column
     return narrow.mapInArrow(predict, schema)
 
 
+def with_known_language(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
+    """The rows, with all columns, whose language the model can tell."""
+    sent = docs.sparkSession.sparkContext.broadcast(model)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scorer = _Scorer(sent.value)
+        for part in text_slices(batches, text):
+            yield part.filter(pa.array([scorer.predict(t)[0] != UNDETERMINED for t in part.column(text).to_pylist()], pa.bool_()))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def document_languages(docs: DataFrame) -> DataFrame:
     """Language of every document, learned from two thirds of the labelled ones.
 

@@ -21,8 +21,8 @@ BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N
 TOKEN_ID = attrgetter("id")
 #: White space never joins a piece from the left, so a text can be cut in front of each run of it.
 RUNS = re.compile(r"\s*\S+|\s+$")
-#: Distinct chunks remembered by a worker before it starts afresh, some 200 bytes each.
-REMEMBERED = 1_500_000
+#: Distinct chunks remembered by a worker before it starts afresh, some 200 bytes each. An idle worker keeps them while other jobs run.
+REMEMBERED = 500_000
 
 
 def byte_letters() -> dict[int, str]:
