op1_top_k_search: take many queries through a vector block's segments at once

Symptom: the exact vector search took 2669 CPU seconds per GB of embeddings, 2488 of them in Python.
Evidence: each query walked up to 1024 short posting segments of a block one by one, and its bound on what was left to come was so loose that about nine tenths were walked.
Fix: segments now hold the components of all dimensions by falling size, queries add them up together, and the length of a vector's remaining part proves earlier that it can't be among the best; the few left are still scored exactly.
Effect: at 0.6 GB of input CPU 261 -> 123 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 51 -> 3 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 12358 -> 483 s, shuffle 0.34 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 1.15 -> 1.15 GB, longest task 1070 -> 23 s, peak JVM execution memory of a task 220 -> 220 MB; with hot keys, at 0.6 GB of input CPU 166 -> 128 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 30 -> 3 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -1,9 +1,10 @@
 """Exact top-k inner products with an impact-ordered index.
 
-Vectors are packed into blocks. In a block, each dimension's values are cut into posting segments of
-similar impact. A query goes through the segments of all dimensions by falling impact and adds up what
-each gives more than its dimension's least. It stops only on proof: when few vectors could still reach the
-k-th best sum with all that is left to come. Those are then scored exactly.
+Vectors are packed into blocks. In a block, the components of all vectors are cut into posting segments of
+similar impact, which is their size. Queries go through the segments by falling impact, many at once, and add up
+what each gives. They stop only on proof: what a vector has left to give is at most the length of its remaining
+part times the query's length, and few vectors could still reach the k-th best score with that. Those are then
+scored exactly.
 
 Components are `floor(scale * x)` as whole numbers; a shorter vector counts as zero beyond its end.
 Vectors that are null or hold null or non-finite components take no part. Ties go to the smaller id.
@@ -25,8 +26,10 @@ SCALE = 1024
 K = 10
 BLOCK_ROWS = 16_384
 QUERY_ROWS = 1_024
-#: Posting segments of a dimension, and the fewest vectors in each.
-SEGMENTS, SEGMENT_ROWS = 16, 256
+#: Queries that go through a block's segments together.
+QUERIES_AT_ONCE = 8
+#: Share of a block's vectors that is cheaper to score one by one than to take through another segment.
+FEW = 1 / 32
 
 
 def whole_vectors(rows: DataFrame, key: str, vector: str, scale: int = SCALE) -> DataFrame:
@@ -70,42 +73,51 @@ def packed(vectors: DataFrame, rows: int) -> DataFrame:
 
 
 class BlockIndex:
-    """Posting segments of one block of vectors."""
+    """Posting segments of one block of vectors: the half of all components with the most impact, the next quarter, the rest."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
         self.ids, self.vectors = ids, vectors
-        self.cuts = np.linspace(0, len(ids), max(1, min(SEGMENTS, len(ids) // SEGMENT_ROWS)) + 1).astype(int)
-        self.order = np.argsort(vectors, axis=0, kind="stable").T
-        self.sorted = np.take_along_axis(vectors.T, self.order, axis=1)
+        rest = vectors.astype(np.float32)
+        places = [rest.size // 2, rest.size // 4]
+        self.segments = []
+        for least in np.partition(np.abs(rest), places, axis=None)[places]:
+            large = np.abs(rest) >= least
+            self.segments.append(np.where(large, rest, 0))
+            rest[large] = 0
+        self.segments.append(rest)
+        squares = [np.einsum("vd,vd->v", s, s, dtype=np.float64) for s in self.segments]
+        rounding = (vectors.shape[1] + 4) * np.finfo(np.float32).eps * np.sqrt(sum(squares))
+        #: Length of what each vector has left after a segment, and the most that rounded sums can be off for a query of length 1.
+        self.left = [(np.sqrt(sum(squares[n:])) + rounding).astype(np.float32) for n in range(1, len(squares) + 1)]
+
+    def possible(self, queries: np.ndarray, own: np.ndarray, k: int) -> np.ndarray:
+        """For each query (row) the vectors (columns) that may be among its best `k` with other ids."""
+        asked = queries.astype(np.float32)
+        lengths = np.linalg.norm(queries.astype(np.float64), axis=1).astype(np.float32)[:, None]
+        others = possible = self.ids != own[:, None]
+        sums = np.where(others, np.float32(0), np.float32(-np.inf))
+        for segment, left in zip(self.segments, self.left):
+            sums += asked @ segment.T
+            # k vectors reach the least of these scores, so one that can't isn't among the best
+            leaders = np.argpartition(sums, -min(k, len(self.ids)), axis=1)[:, -k:]
+            scores = np.einsum("qkd,qd->qk", self.vectors[leaders], queries)
+            bar = np.where(np.take_along_axis(others, leaders, axis=1), scores, -np.inf).min(axis=1).astype(np.float32)
+            possible = others & (sums + lengths * left >= bar[:, None])
+            if possible.mean() <= FEW:
+                break
+        return possible
+
+    def search_all(self, queries: np.ndarray, own: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each query the ids and scores of the best `k` vectors with other ids."""
+        for query, possible in zip(queries, self.possible(queries, own, k)):
+            rows = np.flatnonzero(possible)
+            scores = self.vectors[rows] @ query
+            best = np.lexsort((self.ids[rows], -scores))[:k]
+            yield self.ids[rows[best]], scores[best]
 
     def search(self, query: np.ndarray, own: int, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and scores of the best `k` vectors with other ids."""
-        ends = self.sorted[:, [0, -1]] * query[:, None]
-        least = ends.min(axis=1)  # what a dimension gives at least
-        low, high = self.sorted[:, self.cuts[:-1]] * query[:, None], self.sorted[:, self.cuts[1:] - 1] * query[:, None]
-        impact = np.maximum(low, high) - least[:, None]
-        steps = np.arange(len(self.cuts) - 1)
-        walk = np.where(query[:, None] > 0, steps[::-1], steps)  # equal segments of a dimension are taken from its far end, too
-        turns = np.lexsort((walk.ravel(), -impact.ravel()))
-        left = impact.max(axis=1)  # the most that a dimension can still give
-        sums = np.zeros(len(self.ids), np.int64)
-        others = possible = self.ids != own
-        segments, few = len(self.cuts) - 1, others.sum() <= k
-        check = len(turns) // 8 or 1
-        for n, turn in enumerate([] if few else turns, 1):
-            d, s = divmod(int(turn), segments)
-            rows = slice(self.cuts[s], self.cuts[s + 1])
-            sums[self.order[d, rows]] += self.sorted[d, rows] * query[d] - least[d]
-            following = s - 1 if query[d] > 0 else s + 1
-            left[d] = impact[d, following] if 0 <= following < segments else 0
-            if n % check == 0 or n == len(turns):
-                possible = others & (sums + left.sum() >= np.partition(sums[others], -k)[-k])
-                if possible.sum() <= 4 * k:
-                    break
-        rows = np.flatnonzero(possible)
-        scores = self.vectors[rows] @ query
-        best = np.lexsort((self.ids[rows], -scores))[:k]
-        return self.ids[rows[best]], scores[best]
+        """`search_all` for one query."""
+        return next(self.search_all(query[None], np.array([own]), k))
 
 
 def top_inner_products(queries: DataFrame, rows: DataFrame, k: int = K) -> DataFrame:
@@ -125,7 +137,10 @@ def top_inner_products(queries: DataFrame, rows: DataFrame, k: int = K) -> DataF
                 width = min(vectors.shape[1], asked_.shape[1])  # beyond the shorter one all products are zero
                 index = BlockIndex(np.frombuffer(row["ids"], np.int64), vectors[:, :width])
                 q_ids = np.frombuffer(row["q_ids"], np.int64)
-                found = [index.search(q, own, k) for q, own in zip(asked_[:, :width], q_ids)]
+                found = [
+                    best for start in range(0, len(q_ids), QUERIES_AT_ONCE)
+                    for best in index.search_all(asked_[start : start + QUERIES_AT_ONCE, :width], q_ids[start : start + QUERIES_AT_ONCE], k)
+                ]
                 sizes = [len(x) for x, _ in found]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.full(sum(sizes), row["block"])), pa.array(np.repeat(np.arange(len(sizes)), sizes)), pa.array(np.repeat(q_ids, sizes)),
