@@ -38,6 +38,33 @@ def test_equal_to_numpy(spark, monkeypatch, block_items, products):
     assert "CartesianProduct" not in plan_text(got) and "NestedLoop" not in plan_text(got)
 
 
+def test_few_blocks_where_few_items_share_users(spark, monkeypatch):
+    """Groups of 10 users and 10 items: there are few products however many groups there are."""
+    chance = np.random.default_rng(3)
+    matrix = np.kron(np.eye(9), np.ones((10, 10))) * chance.integers(1, 11, (90, 90)) / 2 * (chance.random((90, 90)) < 0.7)
+    scores = [(int(u), int(i), float(matrix[u, i])) for u, i in zip(*np.nonzero(matrix))] + [(0, None, 3.0)]
+    frame = spark.createDataFrame(scores, "user long, item long, score double").repartition(5)
+    monkeypatch.setattr(similarity, "LISTED_PRODUCTS", 1200)
+    assert similarity.block_count(frame, 90, 10) == (2, True)
+    assert similarity.block_count(frame, 90, 90) == (1, False)
+    got = most_similar(frame, 4, 10)
+    assert {(r.item, r.similar, round(r.similarity, 9), r.common_users) for r in got.collect()} == by_hand(matrix, 4)
+
+
+@pytest.mark.parametrize("flip", [False, True])
+def test_listed_pairs_have_the_sums_of_the_table(monkeypatch, flip):
+    monkeypatch.setattr(similarity, "LISTED_PRODUCTS", 100)
+    chance = np.random.default_rng(4)
+    table, listed = similarity._PairTable(12), similarity._PairList(12)
+    for _ in range(20):
+        left, right = chance.integers(0, 12, (2, 30), dtype=np.int32)
+        products = chance.integers(0, 9, 30) / 4
+        table.add(left, right, products)
+        listed.add(left, right, products)
+    wanted, got = ({(int(row), int(o), float(d), int(c)) for row, *sums in side.rows(flip) for o, d, c in zip(*sums)} for side in (table, listed))
+    assert got == wanted and len(got) > 100
+
+
 def test_no_scores_and_single_items(spark):
     frame = spark.createDataFrame([(1, 1, 2.0), (2, 2, 3.0)], "user long, item long, score double")
     assert most_similar(frame, 3).count() == 0

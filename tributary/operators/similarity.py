similar_movies: send each rating to fewer blocks where few movies share users

Symptom: ten times the ratings took 87 times the shuffle in the comparison of movies, as every rating is sent once per block and blocks had a fixed size of 2,048 movies.
Evidence: event logs over copies of the table: 200,000 ratings of 5,300 movies shuffled 13.5 MB into that stage, 2,000,000 ratings of 53,000 movies 1183 MB.
Fix: the number of blocks now follows from how many products users' ratings give; where most movies share no user, tasks list the pairs that occur instead of holding a table of all pairs. Scores are stored once instead of computed twice, and tables are added up through flat indexes.
Effect: at 1 GB of input CPU 446 -> 257 s, shuffle 1.34 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.02 -> 0.04 GB, longest task 17 -> 9 s, peak JVM execution memory of a task 403 -> 176 MB; at 6 GB of input CPU 11122 -> 1231 s, shuffle 42.95 -> 5.81 GB, spill 14.66 -> 0.00 GB, read 0.14 -> 0.28 GB, longest task 125 -> 28 s, peak JVM execution memory of a task 1007 -> 805 MB; with hot keys, at 1 GB of input CPU 412 -> 227 s, shuffle 1.18 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.02 -> 0.04 GB, longest task 17 -> 6 s, peak JVM execution memory of a task 403 -> 143 MB.

@@ -1,14 +1,19 @@
 """Exact cosine similarity between items that share users, and each item's most similar ones.
 
 Items are dealt into blocks, and a task takes one pair of blocks at a time. Ratings reach it sorted by user, so it adds up
-the products of one run of users after another in a table of block by block, and then keeps only the best few of each row
-and column. So no row is ever written for a pair of items, a popular item's ratings stream through without being gathered,
-and a very active user is cut up by blocks.
+the products of one run of users after another, and then keeps only the best few of each item. So no row is ever written
+for a pair of items, a popular item's ratings stream through without being gathered, and a very active user is cut up by
+blocks.
+
+Every rating is sent once per block, so there should be few. Where most items share no user, blocks are as large as the
+number of products allows, and a task lists the pairs that occur. Elsewhere it holds a table of block by block.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -17,21 +22,76 @@ from pyspark.sql import functions as F
 
 from tributary.sources.sinks import stored
 
-#: Items of a block, about. A task holds a table of 12 bytes for every pair of items of two blocks.
+#: Items of a block, about, where a task holds a table of 12 bytes for every pair of items of two blocks.
 BLOCK_ITEMS = 2048
+#: Products of two blocks, about, where a task lists the pairs of items that share a user. That takes as much memory as a table.
+LISTED_PRODUCTS = 1_000_000
 #: Products added up at once.
 PRODUCTS = 4_000_000
 DIGITS = 9
 RESULT = "item bigint, similar bigint, similarity double, common_users bigint"
+#: An item's place in its block, the places of others with which it shares users, and the sums for each of them.
+Row = tuple[int, np.ndarray, np.ndarray, np.ndarray]
 
 
-class _BlockPair:
-    """Dot products and numbers of common users of the items of two blocks."""
+class _PairTable:
+    """Dot products and numbers of common users of all pairs of items of two blocks."""
 
-    def __init__(self, low: int, high: int, size: int):
-        self.blocks = low, high
+    def __init__(self, size: int):
         self.dots = np.zeros((size, size))
         self.common = np.zeros((size, size), dtype=np.int32)
+
+    def add(self, left: np.ndarray, right: np.ndarray, products: np.ndarray) -> None:
+        cells = left.astype(np.int64) * len(self.dots) + right
+        np.add.at(self.dots.reshape(-1), cells, products)
+        np.add.at(self.common.reshape(-1), cells, np.int32(1))
+
+    def rows(self, flip: bool) -> Iterator[Row]:
+        dots, common = (self.dots.T, self.common.T) if flip else (self.dots, self.common)
+        for row in np.flatnonzero(common.any(axis=1)):
+            some = np.flatnonzero(common[row])
+            yield row, some, dots[row, some], common[row, some]
+
+
+class _PairList:
+    """The same for only those pairs that share a user."""
+
+    def __init__(self, size: int):
+        self.size, self.listed, self.most = size, 0, LISTED_PRODUCTS // 2
+        self.parts = [(np.zeros(0, np.int64), np.zeros(0), np.zeros(0, np.int32))]
+
+    def add(self, left: np.ndarray, right: np.ndarray, products: np.ndarray) -> None:
+        self.parts.append((left.astype(np.int64) * self.size + right, products, np.ones(len(left), np.int32)))
+        self.listed += len(left)
+        if self.listed > self.most:
+            self._add_up()
+            self.most = max(self.most, 2 * self.listed)
+
+    def _add_up(self) -> None:
+        cells, dots, common = (np.concatenate(column) for column in zip(*self.parts))
+        self.parts = []
+        cells, which = np.unique(cells, return_inverse=True)
+        self.parts.append((cells, np.bincount(which, dots), np.bincount(which, common).astype(np.int32)))
+        self.listed = len(cells)
+
+    def rows(self, flip: bool) -> Iterator[Row]:
+        if len(self.parts) > 1:
+            self._add_up()
+        cells, dots, common = self.parts[0]
+        own = (cells % self.size if flip else cells // self.size).astype(np.int32)
+        counts, order = np.bincount(own), np.argsort(own, kind="stable")
+        ends = np.cumsum(counts)
+        for row in np.flatnonzero(counts):
+            some = order[ends[row] - counts[row] : ends[row]]
+            yield row, cells[some] // self.size if flip else cells[some] % self.size, dots[some], common[some]
+
+
+class _BlockPair:
+    """Sums for the pairs of items of two blocks, and the best of them."""
+
+    def __init__(self, low: int, high: int, size: int, listed: bool):
+        self.blocks = low, high
+        self.sums = (_PairList if listed else _PairTable)(size)
         self.items = np.zeros((2, size), dtype=np.int64)
 
     def add(self, rows: dict[str, np.ndarray]) -> None:
@@ -48,24 +108,23 @@ class _BlockPair:
             end = max(int(np.searchsorted(ends, done + PRODUCTS, "right")), start + 1)
             own = np.repeat(np.arange(start, end), partners[start:end])
             other = first[own] + np.arange(len(own)) - (ends[own] - partners[own] - done)
-            cells = left["place"][own], right["place"][other]
-            np.add.at(self.dots, cells, left["value"][own] * right["value"][other])
-            np.add.at(self.common, cells, 1)
+            self.sums.add(left["place"][own], right["place"][other], left["value"][own] * right["value"][other])
             start = end
 
-    def best(self, k: int) -> pa.RecordBatch:
-        found = []
+    def best(self, k: int) -> Iterator[pa.RecordBatch]:
         low, high = self.blocks
         for flip in (False, True)[: 1 + (low != high)]:
-            dots, common, (items, others) = (self.dots.T, self.common.T, self.items[::-1]) if flip else (self.dots, self.common, self.items)
-            for row in np.flatnonzero(common.any(axis=1)):
-                some = np.flatnonzero(common[row])
-                some = some[others[some] != items[row]]
-                similarity = np.floor(dots[row, some] * 10**DIGITS + 0.5) / 10**DIGITS
-                top = np.lexsort((others[some], -common[row, some], -similarity))[:k]
-                found.append((np.full(len(top), items[row]), others[some[top]], similarity[top], common[row, some[top]].astype(np.int64)))
-        columns = [np.concatenate(column) for column in zip(*found)] if found else [np.zeros(0, t) for t in (np.int64, np.int64, np.float64, np.int64)]
-        return pa.RecordBatch.from_arrays([pa.array(column) for column in columns], names=["item", "similar", "similarity", "common_users"])
+            items, others = self.items[::-1] if flip else self.items
+            rows = self.sums.rows(flip)
+            while found := [_top(items[row], others[places], dots, common, k) for row, places, dots, common in islice(rows, BLOCK_ITEMS)]:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(column)) for column in zip(*found)], names=["item", "similar", "similarity", "common_users"])
+
+
+def _top(item: int, similar: np.ndarray, dots: np.ndarray, common: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
+    similarity = np.floor(dots * 10**DIGITS + 0.5) / 10**DIGITS
+    order = np.lexsort((similar, -common, -similarity))[: k + 1]
+    top = order[similar[order] != item][:k]
+    return np.full(len(top), item), similar[top], similarity[top], common[top].astype(np.int64)
 
 
 def _whole_users(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, np.ndarray]]:
@@ -88,6 +147,13 @@ def _whole_users(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, np.nda
         yield waiting
 
 
+def block_count(scores: DataFrame, items: int, block_items: int) -> tuple[int, bool]:
+    """Into how many blocks to deal the items, and whether to list their pairs instead of holding tables."""
+    products = scores.groupBy("user").count().agg(F.sum(F.col("count").cast("double") * F.col("count"))).first()[0] or 0
+    tables, lists = -(-items // block_items) or 1, math.ceil(math.sqrt(products / LISTED_PRODUCTS)) or 1
+    return min(tables, lists), lists < tables
+
+
 def most_similar(scores: DataFrame, k: int, block_items: int = BLOCK_ITEMS) -> DataFrame:
     """item, similar, similarity and common_users: for each item the `k` most similar ones with which it shares a user.
 
@@ -95,9 +161,10 @@ def most_similar(scores: DataFrame, k: int, block_items: int = BLOCK_ITEMS) -> D
     all other users; similarity is the cosine of two vectors, rounded to 9 digits. Items with a vector of length 0 are left
     out. Equal similarities are ordered by more common users, then by the smaller item.
     """
+    scores = stored(scores, "item-scores")
     lengths = scores.groupBy("item").agg(F.sqrt(F.sum(F.col("score") * F.col("score"))).alias("length")).where("length > 0")
     lengths = stored(lengths, "item-lengths")
-    blocks = -(-lengths.count() // block_items) or 1
+    blocks, listed = block_count(scores, lengths.count(), block_items)
     placed = lengths.withColumn("block", F.pmod(F.xxhash64("item"), F.lit(blocks)).cast("int"))
     placed = stored(placed.withColumn("place", F.row_number().over(Window.partitionBy("block").orderBy("item")) - 1), "item-places")
     size = (placed.agg(F.max("place")).first()[0] or 0) + 1
@@ -112,11 +179,11 @@ def most_similar(scores: DataFrame, k: int, block_items: int = BLOCK_ITEMS) -> D
             blocks = int(rows["low"][0]), int(rows["high"][0])
             if pair is None or pair.blocks != blocks:
                 if pair is not None:
-                    yield pair.best(k)
-                pair = _BlockPair(*blocks, size)
+                    yield from pair.best(k)
+                pair = _BlockPair(*blocks, size, listed)
             pair.add(rows)
         if pair is not None:
-            yield pair.best(k)
+            yield from pair.best(k)
 
     found = paired.repartition("low", "high").sortWithinPartitions("low", "high", "user").mapInArrow(compare, RESULT)
     order = Window.partitionBy("item").orderBy(F.desc("similarity"), F.desc("common_users"), "similar")
