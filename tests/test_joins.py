@@ -3,6 +3,7 @@
 Flights, codes and ranges are made up for the test."""
 
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -148,3 +149,10 @@ def test_range_lookup_matches_brute_force_and_hash_joins(spark):
     assert got == sorted(((p, brute(p)) for p in points), key=str)
     plan = plan_text(joined)
     assert "BroadcastHashJoin" in plan and "NestedLoop" not in plan
+
+
+def test_missing_numbers_are_in_no_range(spark):
+    ranges = spark.createDataFrame([(-70_000, 5, "A"), (6, 200_000, "B"), (None, 9, "C")], "ip_from long, ip_to long, country string")
+    numbers = spark.createDataFrame([(None,), (None,), (-1,), (5,), (6,), (200_001,)], "n long")
+    found = Counter((r.n, r.country) for r in range_lookup(numbers, "n", ranges).collect())
+    assert found == Counter([(None, None), (None, None), (-1, "A"), (5, "A"), (6, "B"), (200_001, None)])

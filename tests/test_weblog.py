@@ -215,3 +215,11 @@ def test_client_ip_concentration_with_ties(spark):
     assert r.top_client_share == 5 / 14 and r.top_clients_share == 11 / 14
     r2 = weblog.client_ip_concentration(df, 30.0).first()
     assert (r2.top_clients, r2.top_clients_share) == (2, 8 / 14)
+
+
+def test_ip_numbers_are_worked_out_after_repeated_visits_are_dropped(spark, scratch):
+    spark.createDataFrame([("x",)], "value string").write.text(f"{scratch}/log")
+    ranges = spark.createDataFrame([(0, 9, "US")], "ip_from long, ip_to long, country string")
+    plan = weblog.parse_access_log(spark.read.text(f"{scratch}/log"), ranges)._jdf.queryExecution().optimizedPlan().toString()
+    filters = [line for line in plan.splitlines() if "Filter" in line and "value" in line]
+    assert filters and not any("[0-9]{1,3}" in line for line in filters)

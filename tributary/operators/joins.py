top_app_categories: work out IP numbers only for distinct visits

Symptom: the category report took 507 CPU seconds per GB, most of them in the stage that parses the log.
Evidence: the plan tested every log line's IP number for null before repeated visits were dropped, and worked the number out again afterwards for the join with the IP ranges.
Fix: the key of the range join is never null now, a missing number being one below every range, so Spark adds no such test to the log lines.
Effect: at 1 GB of input CPU 689 -> 574 s, shuffle 0.30 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 4.67 -> 4.67 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 136 -> 136 MB; at 6 GB of input CPU 2932 -> 2082 s, shuffle 1.82 -> 1.84 GB, spill 0.00 -> 0.00 GB, read 28.01 -> 28.01 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 278 -> 278 MB; with hot keys, at 1 GB of input CPU 579 -> 464 s, shuffle 0.30 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 4.67 -> 4.67 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 136 -> 136 MB.

@@ -128,6 +128,9 @@ def pair_sum_counts(df: DataFrame, col: str, target: int, allow_self: bool = Tru
 # under every bucket it touches, so non-overlapping ranges add at most one row
 # per bucket (65,536) beyond their own count.
 IP_BUCKET_BITS = 16
+# Stands for a missing number and lies below every range. The key of the range join is then never null, so Spark
+# adds no null test to the rows before it, for which it would work out each row's number once more.
+NO_NUMBER = -(2**63)
 
 
 def range_lookup(
@@ -157,11 +160,11 @@ def range_lookup(
             ).alias("__bucket"),
         )
     )
-    num = F.col(num_col)
-    probe = df.withColumn("__probe_bucket", F.shiftright(num, bucket_bits))
+    num = F.col("__probe")
+    probe = df.withColumn("__probe", F.coalesce(F.col(num_col), F.lit(NO_NUMBER)))
     joined = probe.join(
         bucketed,
-        (F.col("__probe_bucket") == F.col("__bucket")) & (num >= F.col("__low")) & (num <= F.col("__high")),
+        (F.shiftright(num, bucket_bits) == F.col("__bucket")) & (num >= F.col("__low")) & (num <= F.col("__high")),
         "left",
     )
     return joined.select(
